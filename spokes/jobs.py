@@ -32,7 +32,6 @@ from spokes.plans.warehouse import (
     run_report_suite,
 )
 from spokes.sources.exports import RawExports
-from spokes.sources.storage import current_generation
 
 Date = dt.date | str
 
@@ -415,27 +414,28 @@ def negative_duration_trips(spark: SparkSession, source_dir: str, as_of: Date =
 def merge_late_trips(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge late and corrected trip records into the stored trip table, latest delivery winning.
 
-    The stored table starts as the raw trip export; each run merges the
-    deliveries into the newest stored generation and publishes the result,
-    so rerunning with the same deliveries changes nothing.
+    The trip export is landed as the stored raw trip table, the deliveries
+    are merged into that stored copy by ``trip_id``, and the result is
+    published as the merged trip table. Merging the same deliveries again
+    changes nothing.
     """
     ex = RawExports(spark, source_dir)
     wh = Warehouse(spark, warehouse_dir)
-    table = wh.table_dir(GOLD, "trips_merged")
-    stored = current_generation(spark, table)
-    base = wh.load(stored, schemas.RAW_LATE_TRIPS) if stored else ex.trips()
-    merged = merge_deliveries(base, ex.late_trips(), "trip_id", schemas.DELIVERED_AT)
+    stored = land_bronze(wh, ex, "trips")
+    merged = merge_deliveries(stored, ex.late_trips(), "trip_id", schemas.DELIVERED_AT)
     return wh.publish_and_read(merged, GOLD, "trips_merged")
 
 
 def upsert_rider_updates(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Apply full-image rider updates to the stored rider table, newest update winning."""
+    """Apply full-image rider updates to the stored rider table, newest update winning.
+
+    The rider export is landed as the stored raw rider table and the updates
+    are merged into it by ``rider_id``; riders new in the updates are added.
+    """
     ex = RawExports(spark, source_dir)
     wh = Warehouse(spark, warehouse_dir)
-    table = wh.table_dir(GOLD, "riders_upserted")
-    stored = current_generation(spark, table)
-    base = wh.load(stored, schemas.RAW_RIDER_UPDATES) if stored else ex.riders()
-    merged = merge_deliveries(base, ex.rider_updates(), "rider_id", schemas.UPDATED_AT)
+    stored = land_bronze(wh, ex, "riders")
+    merged = merge_deliveries(stored, ex.rider_updates(), "rider_id", schemas.UPDATED_AT)
     return wh.publish_and_read(merged, GOLD, "riders_upserted")
 
 

@@ -15,13 +15,23 @@ from spokes.functions.temporal import utc_date
 HISTOGRAM_BIN_MINUTES = 5
 HISTOGRAM_LAST_BIN = 120
 
-# Relative standard deviation asked of the distinct-count sketch; the
-# estimates stay well inside a 5% error at this setting.
-DISTINCT_RSD = 0.01
+# log2 of the register count of the distinct-count sketch (Apache DataSketches
+# HLL). At 2^14 registers the relative standard error is about 0.8%, and small
+# groups are counted in the sketch's list mode, which is practically exact.
+DISTINCT_LG_K = 14
 # Rank accuracy of the quantile sketch: rank error at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
+def distinct_estimate(col: str) -> F.Column:
+    """Estimated number of distinct non-null values, as a double.
+
+    The sketch is built per task and merged across tasks, so no group's
+    values are ever gathered in one place.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), DISTINCT_LG_K)).cast("double")
+
+
 def station_daily_net_flow(trips: DataFrame) -> DataFrame:
     """Departures, arrivals and net bikes gained per station and UTC day.
 
@@ -85,10 +95,10 @@ def station_flows(trips: DataFrame) -> DataFrame:
 
 
 def approx_active_riders_by_month(trips: DataFrame) -> DataFrame:
-    """Estimated distinct riders per UTC start month (HyperLogLog++ sketch)."""
+    """Estimated distinct riders per UTC start month (HLL sketch)."""
     dated = trips.filter(F.col("started_at").isNotNull()).withColumn("_d", utc_date("started_at"))
     return dated.groupBy(F.year("_d").alias("year"), F.month("_d").alias("month")).agg(
-        F.approx_count_distinct("rider_id", rsd=DISTINCT_RSD).cast("double").alias("active_riders")
+        distinct_estimate("rider_id").alias("active_riders")
     )
 
 
@@ -98,7 +108,7 @@ def approx_distinct_riders_by_station(trips: DataFrame) -> DataFrame:
         trips.filter(F.col("start_station_id").isNotNull())
         .groupBy("start_station_id")
         .agg(
-            F.approx_count_distinct("rider_id", rsd=DISTINCT_RSD).cast("double").alias("distinct_riders"),
+            distinct_estimate("rider_id").alias("distinct_riders"),
             F.count(F.lit(1)).alias("trip_count"),
         )
     )
