@@ -19,6 +19,7 @@ MONEY_SHAPE = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 NUMBER_SHAPE = r"^-?[0-9]+(\.[0-9]+)?$"
 
 MONEY = DecimalType(12, 2)
+NTZ_EPOCH = "1970-01-01 00:00:00"
 
 
 def _col(c: Column | str) -> Column:
@@ -45,14 +46,15 @@ def parse_date(text: Column | str, strict: bool = False) -> Column:
 def parse_utc_timestamp(text: Column | str, strict: bool = False) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` (or with ``T``, optional fraction) read as UTC.
 
-    The zone is appended to the text before casting, so the instant does not
-    depend on the session time zone.
+    The text is read as a zone-less wall-clock time, and its distance from
+    the zone-less epoch becomes the instant's epoch microseconds. That is
+    plain arithmetic: it needs no time-zone rules per row and does not depend
+    on the session time zone.
     """
     t = _col(text)
-    typed = F.when(
-        t.rlike(DATETIME_SHAPE),
-        F.concat(F.translate(t, "T", " "), F.lit("Z")).try_cast("timestamp"),
-    )
+    wall_clock = F.when(t.rlike(DATETIME_SHAPE), t.try_cast("timestamp_ntz"))
+    epoch = F.lit(NTZ_EPOCH).cast("timestamp_ntz")
+    typed = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_clock))
     return _strict(t, typed, strict)
 
 

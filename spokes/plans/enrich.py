@@ -21,9 +21,13 @@ PAYMENT_CALENDAR_COLUMNS = ("year", "quarter", "month", "month_name")
 
 
 def _with_calendar(df: DataFrame, date_col: str, calendar: Calendar, columns: Sequence[str]) -> DataFrame:
-    dated = df.filter(calendar.contains(F.col(date_col)))
+    """Inner join with the broadcast calendar; it alone drops undated and out-of-range rows.
+
+    No separate range filter is added: Spark would push it below the
+    projection and evaluate the date expression once more per row.
+    """
     lookup = calendar.lookup(*columns)
-    joined = dated.join(lookup, dated[date_col] == lookup["calendar_date"], "inner")
+    joined = df.join(lookup, df[date_col] == lookup["calendar_date"], "inner")
     return joined.drop(lookup["calendar_date"])
 
 
