@@ -74,12 +74,3 @@ def enrich_payments(
         "is_member",
         *[c for c in columns if c not in PAYMENT_CALENDAR_COLUMNS],
     )
-
-
-def pair_with_riders(trips: DataFrame, riders: DataFrame) -> DataFrame:
-    """Trips paired again with every rider row of their id, adding ``is_member``.
-
-    This is how membership reports count: the stored flag of each rider row,
-    not the status on the trip date.
-    """
-    return trips.join(riders.select("rider_id", "is_member"), on="rider_id", how="inner")

@@ -21,7 +21,6 @@ from spokes.functions.numeric import (
 )
 from spokes.operators.aggregates import minutes_by, revenue_by, ride_time, share_of_total
 from spokes.operators.ordering import sort_ascending, sort_by_measure, top_k
-from spokes.plans.enrich import pair_with_riders
 
 TOP_STATIONS = 10
 
@@ -102,11 +101,31 @@ def ride_time_by_age(trips_enriched: DataFrame) -> DataFrame:
     return sort_by_measure(out, "total_minutes", "rider_age")
 
 
+def membership_measures(trips_enriched: DataFrame, riders: DataFrame, keys: list) -> DataFrame:
+    """Trip minutes and counts per rider and ``keys``, paired with each rider row's label.
+
+    Pairing a trip with every rider row of its id only repeats additive
+    measures, so trips are first folded per rider and key and only then
+    joined to the riders. A rider with a third of all trips is reduced to
+    one row per key before the join, which then compares two aggregates.
+    """
+    per_rider = trips_enriched.groupBy("rider_id", *keys).agg(
+        F.sum("trip_duration_min").alias("_minutes"), F.count("trip_id").alias("_trips")
+    )
+    paired = per_rider.join(riders.select("rider_id", "is_member"), on="rider_id", how="inner")
+    return paired.withColumn("relation_type", membership_label("is_member"))
+
+
+def _summed(minutes: str = "_minutes", trips: str = "_trips") -> list:
+    return [
+        F.coalesce(F.sum(minutes), F.lit(0.0)).cast("double").alias("total_minutes"),
+        F.coalesce(F.sum(trips), F.lit(0)).cast("bigint").alias("trip_count"),
+    ]
+
+
 def ride_time_by_membership(trips_enriched: DataFrame, riders: DataFrame) -> DataFrame:
     """Members against casual riders: minutes, whole hours and share of the hours."""
-    paired = pair_with_riders(trips_enriched, riders)
-    labelled = paired.withColumn("relation_type", membership_label("is_member"))
-    agg = minutes_by(labelled, ["relation_type"])
+    agg = membership_measures(trips_enriched, riders, []).groupBy("relation_type").agg(*_summed()[:1])
     hours = agg.withColumn("total_hours", minutes_to_hours("total_minutes", 0))
     out = share_of_total(hours, "total_hours", "share_pct", 2)
     return sort_by_measure(out, "total_minutes", "relation_type")
@@ -114,20 +133,19 @@ def ride_time_by_membership(trips_enriched: DataFrame, riders: DataFrame) -> Dat
 
 def ride_time_by_membership_weekday(trips_enriched: DataFrame, riders: DataFrame) -> DataFrame:
     """Members against casual riders per weekday: minutes, trips and mean minutes."""
-    paired = pair_with_riders(trips_enriched, riders)
-    labelled = paired.withColumn("relation_type", membership_label("is_member"))
-    agg = ride_time(labelled, ["relation_type", "day_of_week"])
-    return sort_ascending(agg, "relation_type", "day_of_week")
+    paired = membership_measures(trips_enriched, riders, ["day_of_week"])
+    agg = paired.groupBy("relation_type", "day_of_week").agg(*_summed())
+    out = agg.withColumn("avg_minutes", round_half_even(safe_ratio("total_minutes", "trip_count"), 2))
+    return sort_ascending(out, "relation_type", "day_of_week")
 
 
 def membership_share_by_year_month(trips_enriched: DataFrame, riders: DataFrame) -> DataFrame:
     """Members' percentage of ride minutes in each month of start date."""
-    paired = pair_with_riders(trips_enriched, riders)
+    dated = trips_enriched.withColumns({"year": F.year("start_date"), "month": F.month("start_date")})
+    paired = membership_measures(dated, riders, ["year", "month"])
     member = F.col("is_member").eqNullSafe(F.lit(True))
-    minutes = F.col("trip_duration_min")
-    agg = paired.groupBy(
-        F.year("start_date").alias("year"), F.month("start_date").alias("month")
-    ).agg(
+    minutes = F.col("_minutes")
+    agg = paired.groupBy("year", "month").agg(
         F.coalesce(F.sum(F.when(member, minutes)), F.lit(0.0)).cast("double").alias("member_minutes"),
         F.coalesce(F.sum(F.when(~member, minutes)), F.lit(0.0)).cast("double").alias("casual_minutes"),
     )
