@@ -1,6 +1,8 @@
 """Column expressions used by the tables and reports: typing rules, time and report arithmetic."""
 
 from spokes.functions.numeric import (
+    composite_key,
+    format_measure,
     membership_label,
     minutes_to_hours,
     money_total,
@@ -39,6 +41,8 @@ from spokes.functions.temporal import (
 __all__ = [
     "age_as_of",
     "age_at_event",
+    "composite_key",
+    "format_measure",
     "as_date",
     "date_key",
     "day_name",

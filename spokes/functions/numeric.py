@@ -65,3 +65,25 @@ def thousands_label(x: Column | str, places: int = 2) -> Column:
 def percent_label(x: Column | str, places: int = 2) -> Column:
     """A percentage as text, for example ``42.50%``."""
     return F.concat(thousands_label(x, places), F.lit("%"))
+
+
+def format_measure(x: Column | str, style: str = "thousands", places: int = 2) -> Column:
+    """Display text for a measure: ``thousands`` (1,234.50), ``decimal`` (1234.50) or ``percent`` (42.50%)."""
+    if style == "thousands":
+        return thousands_label(x, places)
+    if style == "percent":
+        return percent_label(x, places)
+    if style == "decimal":
+        return F.format_string(f"%.{places}f", round_half_even(x, places))
+    raise ValueError(f"unknown style {style!r}")
+
+
+def composite_key(*parts: Column | str, sep: str = "|") -> Column:
+    """Parts cast to text and joined by ``sep``; null when any part is null."""
+    cols = [_col(p).cast("string") for p in parts]
+    joined: list[Column] = []
+    for i, c in enumerate(cols):
+        if i:
+            joined.append(F.lit(sep))
+        joined.append(c)
+    return F.concat(*joined)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokes.functions.numeric import money_total, round_half_even, safe_ratio, total
@@ -74,8 +74,3 @@ def share_of_total(agg: DataFrame, value: str, name: str = "share_pct", places:
 def count_rows(df: DataFrame, keys: Sequence[str], name: str = "row_count") -> DataFrame:
     """Rows per key, repeats included."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def sum_where(cond: Column) -> Column:
-    """Count of rows where ``cond`` holds, as a bigint (0 when none)."""
-    return F.coalesce(F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))), F.lit(0)).cast("bigint")

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spokes import schemas
 from spokes.functions.temporal import age_at_event, utc_date, utc_hour

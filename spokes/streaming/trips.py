@@ -28,7 +28,7 @@ from spokes.functions.numeric import total
 from spokes.functions.temporal import duration_minutes, utc_date
 from spokes.operators.versions import merge_deliveries
 from spokes.plans.typed import DEFAULT_AS_OF, build_trips, type_trip_times
-from spokes.sources.storage import current_generation, publish
+from spokes.sources.storage import current_generation, publish, scratch_root
 
 
 def read_stream(spark: SparkSession, source: str, schema, fmt: str = "parquet",
@@ -40,6 +40,11 @@ def read_stream(spark: SparkSession, source: str, schema, fmt: str = "parquet",
     return reader.load(source)
 
 
+def _checkpoint(spark: SparkSession, checkpoint_dir: str | None, name: str) -> str:
+    """The given checkpoint folder, else ``<spark.checkpoint.dir>/streams/<name>``."""
+    return checkpoint_dir or f"{scratch_root(spark)}/streams/{name}"
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -49,7 +54,7 @@ def start_trip_ingest(
     source: str,
     riders: DataFrame,
     output_dir: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     as_of: dt.date | str = DEFAULT_AS_OF,
     available_now: bool = True,
     interval: str = "1 minute",
@@ -66,7 +71,7 @@ def start_trip_ingest(
     writer = (
         trips.writeStream.format("parquet")
         .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
+        .option("checkpointLocation", _checkpoint(spark, checkpoint_dir, "trip_ingest"))
         .option("path", output_dir)
     )
     return _trigger(writer, available_now, interval).start()
@@ -85,7 +90,7 @@ def start_daily_ride_time(
     spark: SparkSession,
     source: str,
     table_dir: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
@@ -102,7 +107,7 @@ def start_daily_ride_time(
     writer = (
         daily_ride_time(stream)
         .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
+        .option("checkpointLocation", _checkpoint(spark, checkpoint_dir, "daily_ride_time"))
         .foreachBatch(publish_totals)
     )
     return _trigger(writer, available_now, interval).start()
@@ -113,7 +118,7 @@ def start_late_trip_merge(
     source: str,
     base: DataFrame,
     table_dir: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
@@ -133,5 +138,6 @@ def start_late_trip_merge(
         current = session.read.schema(schemas.RAW_LATE_TRIPS).parquet(stored) if stored else base
         publish(merge_deliveries(current, batch, "trip_id", schemas.DELIVERED_AT), table_dir)
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge_batch)
+    location = _checkpoint(spark, checkpoint_dir, "late_trip_merge")
+    writer = stream.writeStream.option("checkpointLocation", location).foreachBatch(merge_batch)
     return _trigger(writer, available_now, interval).start()

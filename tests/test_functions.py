@@ -180,3 +180,16 @@ def test_unit_rate_null_on_zero(spark):
     df = spark.createDataFrame([(1.0, 8.0), (3.5, 0.0), (9.0, None), (-9.0, 10.0)], "a double, u double")
     got = [r["r"] for r in df.select(numeric.unit_rate("a", "u").alias("r")).collect()]
     assert got == [0.12, None, None, -0.9]
+
+
+def test_format_measure_styles(spark):
+    df = spark.createDataFrame([(1234.5,), (42.125,)], "x double")
+    got = df.select(numeric.format_measure("x", "thousands").alias("t"), numeric.format_measure("x", "decimal").alias("d"),
+                    numeric.format_measure("x", "percent").alias("p")).collect()
+    assert [tuple(r) for r in got] == [("1,234.50", "1234.50", "1,234.50%"), ("42.12", "42.12", "42.12%")]
+
+
+def test_composite_key_is_null_when_a_part_is(spark):
+    df = spark.createDataFrame([("7", 2021, 2), ("7", None, 2)], "r string, y int, m int")
+    got = [r["k"] for r in df.select(numeric.composite_key("r", "y", "m").alias("k")).collect()]
+    assert got == ["7|2021|2", None]

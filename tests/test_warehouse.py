@@ -8,7 +8,7 @@ from spokes import jobs, schemas
 from spokes.operators.versions import merge_deliveries
 from spokes.plans.warehouse import PUBLISHED_TABLES, Warehouse, build_warehouse, run_report_suite
 from spokes.sources.exports import RawExports
-from spokes.sources.storage import current_generation, publish, read_current, register_table
+from spokes.sources.storage import current_generation, publish, read_current, read_table, register_table, sql_over_views
 
 
 def _rows(df):
@@ -95,3 +95,10 @@ def test_merge_job_follows_its_own_export(spark, sf_small, odd, scratch):
     other = jobs.merge_late_trips(spark, odd, scratch)
     ex = RawExports(spark, odd)
     assert _rows(other) == _rows(merge_deliveries(ex.trips(), ex.late_trips(), "trip_id", schemas.DELIVERED_AT))
+
+
+def test_sql_over_views_and_read_table(spark, scratch):
+    path = publish(spark.range(6).toDF("x"), f"{scratch}/v")
+    register_table(spark, "spokes_numbers", path)
+    out = sql_over_views(spark, "SELECT count(*) AS n FROM evens", evens=read_table(spark, "spokes_numbers").filter("x % 2 = 0"))
+    assert out.first()["n"] == 3
