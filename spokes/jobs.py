@@ -455,6 +455,17 @@ def station_daily_net_flow(spark: SparkSession, source_dir: str, as_of: Date = D
     return insights.station_daily_net_flow(Sources(spark, source_dir, as_of).trips())
 
 
+def station_hourly_balance(spark: SparkSession, source_dir: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    """Departures, arrivals, net bikes and the day's running balance per dock and hour."""
+    return insights.station_hourly_balance(Sources(spark, source_dir, as_of).trips())
+
+
+def rider_cohort_retention(spark: SparkSession, source_dir: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    """Share of each month's new accounts riding 1, 3, 6 and 12 months later."""
+    s = Sources(spark, source_dir, as_of)
+    return rider_plans.rider_cohort_retention(s.riders(), s.trips())
+
+
 def trip_duration_histogram(spark: SparkSession, source_dir: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
     """Trips per five-minute duration bin."""
     return insights.trip_duration_histogram(Sources(spark, source_dir, as_of).trips())

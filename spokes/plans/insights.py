@@ -6,11 +6,11 @@ unless stated; partial aggregation folds the busiest dock map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokes.functions.numeric import total
-from spokes.functions.temporal import utc_date
+from spokes.functions.temporal import utc_date, utc_hour
 
 HISTOGRAM_BIN_MINUTES = 5
 HISTOGRAM_LAST_BIN = 120
@@ -65,6 +65,45 @@ def station_daily_net_flow(trips: DataFrame) -> DataFrame:
     return agg.withColumn("net_flow", F.col("arrivals") - F.col("departures"))
 
 
+def station_hourly_balance(trips: DataFrame) -> DataFrame:
+    """Departures, arrivals and net bikes per dock, UTC day and hour, with the day's running balance.
+
+    ``running_net`` adds up ``net_flow`` over the hours of the same dock and
+    day, so a dispatcher can see when a dock runs empty or full. The window
+    runs over the hourly aggregate, at most 24 rows per dock and day.
+    """
+    moves = trips.select(
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("start_station_id").alias("station_id"),
+                    utc_date("started_at").alias("day"),
+                    utc_hour("started_at").alias("hour"),
+                    F.lit(1).alias("dep"),
+                    F.lit(0).alias("arr"),
+                ),
+                F.struct(
+                    F.col("end_station_id").alias("station_id"),
+                    utc_date("ended_at").alias("day"),
+                    utc_hour("ended_at").alias("hour"),
+                    F.lit(0).alias("dep"),
+                    F.lit(1).alias("arr"),
+                ),
+            )
+        ).alias("m")
+    ).select("m.*")
+    hourly = (
+        moves.filter(F.col("station_id").isNotNull() & F.col("day").isNotNull())
+        .groupBy("station_id", "day", "hour")
+        .agg(F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals"))
+        .withColumn("net_flow", F.col("arrivals") - F.col("departures"))
+    )
+    day_so_far = (
+        Window.partitionBy("station_id", "day").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return hourly.withColumn("running_net", F.sum("net_flow").over(day_so_far).cast("bigint"))
+
+
 def duration_bin(minutes: F.Column) -> F.Column:
     """Five-minute bin start; all negative trips in -5, two hours or more in 120."""
     b = (F.floor(minutes / HISTOGRAM_BIN_MINUTES) * HISTOGRAM_BIN_MINUTES).cast("int")

@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokes.functions.numeric import money_total, total, unit_rate
+from spokes.functions.numeric import money_total, round_half_even, safe_ratio, total, unit_rate
 from spokes.functions.temporal import utc_date
 from spokes.operators.ordering import ranked_top_k
 
 RIDER_MONTH = ["rider_id", "year", "month"]
 TOP_RIDERS = 100
+# Months after the month of account start at which retention is measured.
+RETENTION_OFFSETS = (1, 3, 6, 12)
 
 
 def rider_month_payments(payments: DataFrame) -> DataFrame:
@@ -117,3 +119,43 @@ def riders_by_signup_month(riders: DataFrame) -> DataFrame:
         F.count("rider_id").alias("rider_count"),
         F.sum("_member").cast("bigint").alias("member_count"),
     )
+
+
+def rider_cohort_retention(riders: DataFrame, trips: DataFrame,
+                           offsets: tuple[int, ...] = RETENTION_OFFSETS) -> DataFrame:
+    """Share of each signup cohort still riding some months later.
+
+    A cohort is the month of account start; a rider whose rows give two
+    start months belongs to both. A rider is retained at offset k when they
+    have a trip starting (UTC) in the k-th month after their cohort month.
+    Riders and their active months are each reduced to distinct pairs
+    before they are joined, so the join compares rider-month rows, not trips.
+    """
+    cohorts = (
+        riders.filter(F.col("account_start_date").isNotNull())
+        .select("rider_id", F.trunc("account_start_date", "month").alias("cohort"))
+        .distinct()
+    )
+    active = (
+        trips.filter(F.col("started_at").isNotNull())
+        .select("rider_id", F.trunc(utc_date("started_at"), "month").alias("active"))
+        .distinct()
+    )
+    gap = F.months_between("active", "cohort").cast("int")
+    retained = (
+        cohorts.join(active, on="rider_id", how="inner")
+        .filter(gap.isin(*offsets))
+        .groupBy("cohort", gap.alias("offset_months"))
+        .agg(F.count(F.lit(1)).alias("retained_riders"))
+    )
+    sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_riders"))
+    grid = sizes.select("cohort", "cohort_riders", F.explode(F.array(*[F.lit(k) for k in offsets])).alias("offset_months"))
+    out = grid.join(retained, on=["cohort", "offset_months"], how="left").select(
+        F.year("cohort").alias("cohort_year"),
+        F.month("cohort").alias("cohort_month"),
+        "offset_months",
+        "cohort_riders",
+        F.coalesce(F.col("retained_riders"), F.lit(0)).cast("bigint").alias("retained_riders"),
+    )
+    pct = round_half_even(safe_ratio(F.col("retained_riders") * 100.0, F.col("cohort_riders")), 2)
+    return out.withColumn("retention_pct", pct)
