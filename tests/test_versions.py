@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from spokes.operators.versions import latest_by_key, merge_deliveries
 
 COLS = "k string, a string, b string, v timestamp"
@@ -67,3 +70,17 @@ def test_latest_by_key_one_row_per_versioned_key(spark):
     out = latest_by_key(spark.createDataFrame(deliveries, COLS), "k", "v")
     keys = [r["k"] for r in out.collect()]
     assert len(keys) == len(set(keys))
+
+KEYS = st.sampled_from(["a", "b", "c", None])
+BASE_ROW = st.tuples(KEYS, st.sampled_from(["x", "y", None]), st.just("b"), st.none())
+HOURS = st.integers(min_value=0, max_value=5)
+
+
+@settings(max_examples=8, deadline=None)
+@given(base=st.lists(BASE_ROW, max_size=12), late=st.lists(st.tuples(st.sampled_from(["a", "c", "d"]), HOURS), max_size=10))
+def test_merge_rule_holds_for_generated_rows(spark, base, late):
+    t0 = dt.datetime(2021, 1, 1)
+    deliveries = sorted({(k, f"{k}{h}", "late", t0 + dt.timedelta(hours=h)) for k, h in late})
+    b = spark.createDataFrame(base, COLS)
+    d = spark.createDataFrame(deliveries, COLS)
+    assert _collect(merge_deliveries(b, d, "k", "v")) == _brute(base, deliveries)
