@@ -439,6 +439,12 @@ def upsert_rider_updates(spark: SparkSession, source_dir: str, warehouse_dir: st
     return wh.publish_and_read(merged, GOLD, "riders_upserted")
 
 
+def late_delivery_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late late-trip records arrive, and how many are new rides, per month of delivery."""
+    ex = RawExports(spark, source_dir)
+    return quality.late_delivery_lag(ex.trips(), ex.late_trips())
+
+
 def ride_time_by_weekday_merged(spark: SparkSession, source_dir: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
     """The weekday report after late and corrected trips are merged into the export."""
     s = Sources(spark, source_dir, as_of)

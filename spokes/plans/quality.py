@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from spokes import schemas
 from spokes.functions.parsing import PARSERS
+from spokes.functions.numeric import round_half_even, safe_ratio
+from spokes.functions.parsing import parse_utc_timestamp
 from spokes.functions.temporal import utc_date
 from spokes.operators.aggregates import count_rows
 from spokes.plans.calendar import Calendar
@@ -233,3 +235,38 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def late_delivery_lag(raw_trips: DataFrame, late_trips: DataFrame) -> DataFrame:
+    """How late the late-trip feed is, per UTC month of delivery.
+
+    Re-sent copies (same ``trip_id`` and ``delivered_at``) count once.
+    ``new_trips`` are deliveries of rides absent from the trip export, the
+    rest correct a known ride. Lags run from the ride's end (when it parses)
+    to the delivery: ``avg_lag_hours`` and ``max_lag_hours`` in hours, and
+    ``within_day_pct`` the share of timed deliveries made within 24 hours.
+    """
+    deliveries = late_trips.select("trip_id", "ended_at", "delivered_at").distinct()
+    known = raw_trips.select("trip_id").distinct().withColumn("_known", F.lit(True))
+    flagged = deliveries.join(known, on="trip_id", how="left")
+    # Whole seconds, so the sums are exact and the mean does not depend on summation order.
+    lag_seconds = F.unix_seconds("delivered_at") - F.unix_seconds(parse_utc_timestamp("ended_at"))
+    d = utc_date("delivered_at")
+    agg = flagged.groupBy(F.year(d).alias("delivery_year"), F.month(d).alias("delivery_month")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count(F.when(F.col("_known").isNull(), F.lit(1))).alias("new_trips"),
+        F.count(lag_seconds).alias("timed"),
+        F.sum(lag_seconds).alias("_sum"),
+        F.max(lag_seconds).alias("_max"),
+        F.count(F.when(lag_seconds <= 86400, F.lit(1))).alias("_within"),
+    )
+    return agg.select(
+        "delivery_year",
+        "delivery_month",
+        "deliveries",
+        "new_trips",
+        "timed",
+        round_half_even(safe_ratio("_sum", "timed") / 3600.0, 2).alias("avg_lag_hours"),
+        round_half_even(F.col("_max") / 3600.0, 2).alias("max_lag_hours"),
+        round_half_even(safe_ratio(F.col("_within") * 100.0, F.col("timed")), 2).alias("within_day_pct"),
+    )
