@@ -17,7 +17,8 @@ re-running the rider typing plan.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +77,17 @@ class Warehouse:
         return self.load(self.publish(df, layer, name, partition_by), df.schema)
 
 
+def run_together(steps: Mapping[str, Callable[[], str]]) -> dict[str, str]:
+    """Run independent publishing steps as concurrent Spark jobs; returns name -> path.
+
+    Small tables do not fill a cluster on their own, so their jobs share the
+    free task slots instead of queueing one after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def land_bronze(warehouse: Warehouse, exports: RawExports, kind: str) -> DataFrame:
     """Write one raw export unchanged as a new snapshot and read the snapshot back."""
     return warehouse.load(warehouse.publish(exports.raw(kind), BRONZE, kind), BRONZE_SCHEMAS[kind])
@@ -106,15 +118,22 @@ def build_warehouse(
     Returns one ``(table_name, row_count)`` row per published table.
     """
     wh = Warehouse(spark, root, fmt)
-    bronze = {kind: land_bronze(wh, exports, kind) for kind in BRONZE_SCHEMAS}
-    paths: dict[str, str] = {}
-    paths["dim_riders"] = wh.publish(type_riders(bronze["riders"]), GOLD, "dim_riders")
+    landed = run_together(
+        {kind: (lambda k=kind: wh.publish(exports.raw(k), BRONZE, k)) for kind in BRONZE_SCHEMAS}
+    )
+    bronze = {kind: wh.load(path, BRONZE_SCHEMAS[kind]) for kind, path in landed.items()}
+    paths = run_together(
+        {
+            "dim_riders": lambda: wh.publish(type_riders(bronze["riders"]), GOLD, "dim_riders"),
+            "fact_payments": lambda: wh.publish(type_payments(bronze["payments"]), GOLD, "fact_payments"),
+            "dim_stations": lambda: wh.publish(type_stations(bronze["stations"]), GOLD, "dim_stations"),
+            # The calendar's size is fixed by its bounds; one ordered file suffices.
+            "dim_dates": lambda: wh.publish(build_calendar(spark, start, end).coalesce(1), GOLD, "dim_dates"),
+        }
+    )
+    # Trips are built from the stored rider table, after it is published.
     stored_riders = wh.load(paths["dim_riders"], schemas.GOLD_RIDERS)
-    paths["fact_payments"] = wh.publish(type_payments(bronze["payments"]), GOLD, "fact_payments")
-    paths["dim_stations"] = wh.publish(type_stations(bronze["stations"]), GOLD, "dim_stations")
     paths["fact_trips"] = wh.publish(build_trips(bronze["trips"], stored_riders, as_of), GOLD, "fact_trips")
-    # The calendar's size is fixed by its bounds; one ordered file suffices.
-    paths["dim_dates"] = wh.publish(build_calendar(spark, start, end).coalesce(1), GOLD, "dim_dates")
     for name, path in paths.items():
         register_table(spark, name, path, fmt)
     return row_counts(wh, paths, "table_name")
@@ -162,8 +181,8 @@ def run_report_suite(
     """
     wh = Warehouse(spark, root, fmt)
     calendar = Calendar(spark.table("dim_dates"), start, end)
-    paths = {name: wh.publish(build(spark), REPORTS, name) for name, build in _suite(calendar).items()}
-    return row_counts(wh, paths, "report_name")
+    steps = {name: (lambda b=build, n=name: wh.publish(b(spark), REPORTS, n)) for name, build in _suite(calendar).items()}
+    return row_counts(wh, run_together(steps), "report_name")
 
 
 def with_start_month(trips: DataFrame) -> DataFrame:
