@@ -102,3 +102,18 @@ def test_sql_over_views_and_read_table(spark, scratch):
     register_table(spark, "spokes_numbers", path)
     out = sql_over_views(spark, "SELECT count(*) AS n FROM evens", evens=read_table(spark, "spokes_numbers").filter("x % 2 = 0"))
     assert out.first()["n"] == 3
+
+
+def test_rerun_after_a_stopped_build_gives_the_same_tables(spark, sf_small, scratch):
+    exports = RawExports(spark, sf_small)
+    build_warehouse(spark, exports, scratch)
+    clean = {name: _rows(spark.table(name)) for name in PUBLISHED_TABLES}
+    # A build that stopped while writing trips: part of a newer generation, no marker.
+    partial = f"{Warehouse(spark, scratch).table_dir('gold', 'fact_trips')}/run-99999999T000000000000Z-stopped"
+    jobs.Sources(spark, sf_small).trips().limit(10).write.parquet(partial)
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{partial}/_SUCCESS")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(marker, False)
+    assert _rows(Warehouse(spark, scratch).read("gold", "fact_trips")) == clean["fact_trips"]
+    build_warehouse(spark, exports, scratch)
+    assert {name: _rows(spark.table(name)) for name in PUBLISHED_TABLES} == clean
