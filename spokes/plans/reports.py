@@ -8,7 +8,9 @@ joined back. Results stay distributed until the caller acts on them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokes.functions.numeric import (
@@ -101,7 +103,7 @@ def ride_time_by_age(trips_enriched: DataFrame) -> DataFrame:
     return sort_by_measure(out, "total_minutes", "rider_age")
 
 
-def membership_measures(trips_enriched: DataFrame, riders: DataFrame, keys: list) -> DataFrame:
+def membership_measures(trips_enriched: DataFrame, riders: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Trip minutes and counts per rider and ``keys``, paired with each rider row's label.
 
     Pairing a trip with every rider row of its id only repeats additive
@@ -116,16 +118,17 @@ def membership_measures(trips_enriched: DataFrame, riders: DataFrame, keys: list
     return paired.withColumn("relation_type", membership_label("is_member"))
 
 
-def _summed(minutes: str = "_minutes", trips: str = "_trips") -> list:
-    return [
-        F.coalesce(F.sum(minutes), F.lit(0.0)).cast("double").alias("total_minutes"),
-        F.coalesce(F.sum(trips), F.lit(0)).cast("bigint").alias("trip_count"),
-    ]
+def _minutes_of_pairs() -> Column:
+    return F.coalesce(F.sum("_minutes"), F.lit(0.0)).cast("double").alias("total_minutes")
+
+
+def _trips_of_pairs() -> Column:
+    return F.coalesce(F.sum("_trips"), F.lit(0)).cast("bigint").alias("trip_count")
 
 
 def ride_time_by_membership(trips_enriched: DataFrame, riders: DataFrame) -> DataFrame:
     """Members against casual riders: minutes, whole hours and share of the hours."""
-    agg = membership_measures(trips_enriched, riders, []).groupBy("relation_type").agg(*_summed()[:1])
+    agg = membership_measures(trips_enriched, riders, []).groupBy("relation_type").agg(_minutes_of_pairs())
     hours = agg.withColumn("total_hours", minutes_to_hours("total_minutes", 0))
     out = share_of_total(hours, "total_hours", "share_pct", 2)
     return sort_by_measure(out, "total_minutes", "relation_type")
@@ -134,7 +137,7 @@ def ride_time_by_membership(trips_enriched: DataFrame, riders: DataFrame) -> Dat
 def ride_time_by_membership_weekday(trips_enriched: DataFrame, riders: DataFrame) -> DataFrame:
     """Members against casual riders per weekday: minutes, trips and mean minutes."""
     paired = membership_measures(trips_enriched, riders, ["day_of_week"])
-    agg = paired.groupBy("relation_type", "day_of_week").agg(*_summed())
+    agg = paired.groupBy("relation_type", "day_of_week").agg(_minutes_of_pairs(), _trips_of_pairs())
     out = agg.withColumn("avg_minutes", round_half_even(safe_ratio("total_minutes", "trip_count"), 2))
     return sort_ascending(out, "relation_type", "day_of_week")
 
