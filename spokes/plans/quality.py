@@ -32,21 +32,21 @@ TYPED_EXPORTS = (
 def cast_failures_of(raw: DataFrame, table_name: str, id_column: str, types: Mapping[str, str]) -> DataFrame:
     """Filled raw values that their typing rule turns into null, counted per value.
 
-    The checked columns are unpivoted into (column, raw, failed) triples in a
-    single pass over the table; the count is a partial aggregate, so a value
-    repeated on many rows is folded before the shuffle.
+    Rows with no failure are dropped first; only the few failing rows are
+    unpivoted into (column, raw value) cells. The count is a partial
+    aggregate, so a value repeated on many rows is folded before the shuffle.
     """
+    fails = {c: F.col(c).isNotNull() & PARSERS[rule](F.col(c)).isNull() for c, rule in types.items()}
+    any_failed = None
+    for cond in fails.values():
+        any_failed = cond if any_failed is None else any_failed | cond
     checks = F.array(
         *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(c).alias("raw_value"),
-                (F.col(c).isNotNull() & PARSERS[rule](F.col(c)).isNull()).alias("failed"),
-            )
-            for c, rule in types.items()
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"), cond.alias("failed"))
+            for c, cond in fails.items()
         ]
     )
-    cells = raw.select(F.col(id_column).alias("id_value"), F.explode(checks).alias("cell"))
+    cells = raw.filter(any_failed).select(F.col(id_column).alias("id_value"), F.explode(checks).alias("cell"))
     failed = cells.filter(F.col("cell.failed")).select(
         F.lit(table_name).alias("table_name"),
         "id_value",
