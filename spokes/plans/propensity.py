@@ -5,7 +5,7 @@ Spark aggregates, a logistic regression is trained on riders whose stored
 membership is known (members against casual riders), and every casual
 rider is scored with the probability that a member rides like them. The
 model is fit with Spark ML, whose optimiser aggregates gradients across
-partitions, so neither the features nor the scores pass through the driver.
+partitions, so neither the features nor the scores pass through the Spark driver.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 which keys repeat, and which facts fall outside the calendar.
 
 Each check is a distributed aggregate over the whole input; none collects
-rows to the driver.
+rows to the Spark driver.
 """
 
 from __future__ import annotations
