@@ -49,3 +49,10 @@ def test_rider_month_join_reuses_aggregate_partitioning(spark, sf_small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     # Two aggregates shuffle once each on the rider-month key; the join adds no exchange of its own.
     assert plan.count("hashpartitioning(rider_id") <= 3
+
+
+def test_hourly_balance_window_is_partitioned(spark, sf_small):
+    plan = _plan(jobs.station_hourly_balance(spark, sf_small))
+    assert "Window" in plan
+    assert "SinglePartition" not in plan
+    assert "partial_sum" in plan
