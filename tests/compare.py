@@ -66,3 +66,26 @@ def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
     return f"only in job ({sum((ca - cb).values())}): {only_a}\nonly in SQL ({sum((cb - ca).values())}): {only_b}"
+
+
+# DuckDB type names of the Spark types the jobs return.
+DUCKDB_TYPE_OF = {
+    "StringType()": "VARCHAR",
+    "IntegerType()": "INTEGER",
+    "LongType()": "BIGINT",
+    "DoubleType()": "DOUBLE",
+    "DateType()": "DATE",
+    "TimestampType()": "TIMESTAMP",
+    "BooleanType()": "BOOLEAN",
+    "DecimalType(12,2)": "DECIMAL(12,2)",
+    "ArrayType(StringType(), True)": "VARCHAR[]",
+    "ArrayType(StringType(), False)": "VARCHAR[]",
+}
+
+
+def spark_type_names(df: DataFrame) -> list[str]:
+    return [DUCKDB_TYPE_OF.get(repr(f.dataType), repr(f.dataType)) for f in df.schema.fields]
+
+
+def duckdb_type_names(con: duckdb.DuckDBPyConnection, sql: str) -> list[str]:
+    return [str(t) for t in con.sql(sql).types]

@@ -11,7 +11,7 @@ import pytest
 
 from spokes import jobs
 from spokes.reference_sql import reference_sql
-from tests.compare import diff, duckdb_over, duckdb_rows, spark_rows
+from tests.compare import diff, duckdb_over, duckdb_rows, duckdb_type_names, spark_rows, spark_type_names
 
 SQL = reference_sql()
 CHECKED = sorted(name for name in SQL if hasattr(jobs, name))
@@ -26,7 +26,10 @@ def test_every_reference_has_a_job_or_a_stand_in():
 @pytest.mark.parametrize("name", CHECKED)
 def test_job_matches_reference_sql(spark, request, dataset, name):
     source = request.getfixturevalue(dataset)
-    expected_cols, expected = duckdb_rows(duckdb_over(source), SQL[name])
-    cols, rows = spark_rows(getattr(jobs, name)(spark, source))
+    con = duckdb_over(source)
+    expected_cols, expected = duckdb_rows(con, SQL[name])
+    df = getattr(jobs, name)(spark, source)
+    cols, rows = spark_rows(df)
     assert cols == expected_cols
+    assert spark_type_names(df) == duckdb_type_names(con, SQL[name])
     assert rows == expected, diff(rows, expected)
