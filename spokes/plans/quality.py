@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokes import schemas
-from spokes.functions.parsing import PARSERS
 from spokes.functions.numeric import round_half_even, safe_ratio
-from spokes.functions.parsing import parse_utc_timestamp
+from spokes.functions.parsing import PARSERS, parse_utc_timestamp
 from spokes.functions.temporal import utc_date
 from spokes.operators.aggregates import count_rows
+from spokes.operators.sets import stack
 from spokes.plans.calendar import Calendar
 
 # Raw table name, its key column and the typing rules checked on it.
@@ -229,14 +229,6 @@ def reconcile_ride_time(by_weekday: DataFrame, by_hour: DataFrame) -> DataFrame:
     )
 
 
-def stack(frames: Sequence[DataFrame]) -> DataFrame:
-    """Union of frames with the same columns, by name."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def late_delivery_lag(raw_trips: DataFrame, late_trips: DataFrame) -> DataFrame:
     """How late the late-trip feed is, per UTC month of delivery.
 

@@ -26,10 +26,10 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from spokes import schemas
 from spokes.functions.temporal import utc_date
+from spokes.operators.sets import stack
 from spokes.plans import reports, riders as rider_plans
 from spokes.plans.calendar import CALENDAR_END, CALENDAR_START, Calendar, build_calendar
 from spokes.plans.enrich import enrich_payments, enrich_trips
-from spokes.plans.quality import stack
 from spokes.plans.typed import DEFAULT_AS_OF, build_trips, type_payments, type_riders, type_stations
 from spokes.sources.exports import RawExports
 from spokes.sources.storage import publish, read_current, register_table, warehouse_root
