@@ -13,6 +13,10 @@ resumes where it stopped when started again with the same folder:
   stored trip table by ``trip_id``. The merge keeps the newest delivery
   whatever order batches arrive in and is idempotent, so a batch replayed
   after a crash changes nothing.
+* :func:`start_late_trip_log` with :func:`read_merged_trips` is the same
+  merge done on read: deliveries are only appended to a log, so a batch
+  costs its own size however large the trip table is, and readers fold the
+  log into the trip export with one distributed aggregate.
 """
 
 from __future__ import annotations
@@ -141,3 +145,29 @@ def start_late_trip_merge(
     location = _checkpoint(spark, checkpoint_dir, "late_trip_merge")
     writer = stream.writeStream.option("checkpointLocation", location).foreachBatch(merge_batch)
     return _trigger(writer, available_now, interval).start()
+
+
+def start_late_trip_log(
+    spark: SparkSession,
+    source: str,
+    log_dir: str,
+    checkpoint_dir: str | None = None,
+    available_now: bool = True,
+    interval: str = "1 minute",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append arriving late-trip deliveries to a Parquet log, each batch exactly once."""
+    stream = read_stream(spark, source, schemas.RAW_LATE_TRIPS, max_files_per_trigger=max_files_per_trigger)
+    writer = (
+        stream.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", _checkpoint(spark, checkpoint_dir, "late_trip_log"))
+        .option("path", log_dir)
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_merged_trips(spark: SparkSession, base: DataFrame, log_dir: str) -> DataFrame:
+    """The trip table with every logged delivery merged in, newest delivery per trip winning."""
+    log = spark.read.schema(schemas.RAW_LATE_TRIPS).parquet(log_dir)
+    return merge_deliveries(base, log, "trip_id", schemas.DELIVERED_AT)
