@@ -106,8 +106,9 @@ def read_current(
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
     """Bind a catalog name to stored files, taking their schema; repeatable.
 
-    An existing binding is replaced only if it is an external table, so the
-    data of a managed table of the same name is never dropped.
+    An existing binding is replaced only if it is an external table or a
+    view. A managed table of the same name is refused, so its data is never
+    dropped.
     """
     quoted = f"`{name}`"
     if spark.catalog.tableExists(name):
@@ -116,6 +117,8 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
             raise ValueError(f"{name} is a {table.tableType} table; not replacing it")
         if table.isTemporary:
             spark.catalog.dropTempView(name)
+        elif (table.tableType or "").upper() == "VIEW":
+            spark.sql(f"DROP VIEW {quoted}")
         else:
             spark.sql(f"DROP TABLE {quoted}")
     spark.catalog.createTable(name, path=path, source=fmt)

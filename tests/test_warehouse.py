@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from spokes import jobs, schemas
@@ -117,3 +119,18 @@ def test_rerun_after_a_stopped_build_gives_the_same_tables(spark, sf_small, scra
     assert _rows(Warehouse(spark, scratch).read("gold", "fact_trips")) == clean["fact_trips"]
     build_warehouse(spark, exports, scratch)
     assert {name: _rows(spark.table(name)) for name in PUBLISHED_TABLES} == clean
+
+
+def test_register_table_replaces_a_temporary_view(spark, scratch):
+    spark.range(1).createOrReplaceTempView("spokes_shadowed")
+    path = publish(spark.range(3).toDF("x"), f"{scratch}/shadow")
+    register_table(spark, "spokes_shadowed", path)
+    assert spark.table("spokes_shadowed").count() == 3
+
+
+def test_register_table_refuses_a_managed_table(spark, scratch):
+    spark.range(2).write.saveAsTable("spokes_managed")
+    path = publish(spark.range(3).toDF("id"), f"{scratch}/managed")
+    with pytest.raises(ValueError, match="not replacing"):
+        register_table(spark, "spokes_managed", path)
+    assert spark.table("spokes_managed").count() == 2
