@@ -171,18 +171,20 @@ def dedupe_rows(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
-def _one_row_totals(parts: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+def _one_row_totals(parts: Sequence[tuple[str, DataFrame, str]], value_type: str = "double") -> DataFrame:
     """Sum one column of each frame into a single row, one output column per frame.
 
     The frames are stacked as (name, value) rows and reduced by one global
-    aggregate, so no join is needed to put the totals side by side.
+    aggregate, so no join is needed to put the totals side by side. Values
+    are summed as ``value_type`` and returned as doubles; a decimal type
+    makes money totals exact whatever order the rows are added in.
     """
     tagged = stack(
-        [f.select(F.lit(name).alias("_part"), F.col(col).cast("double").alias("_v")) for name, f, col in parts]
+        [f.select(F.lit(name).alias("_part"), F.col(col).cast(value_type).alias("_v")) for name, f, col in parts]
     )
     return tagged.agg(
         *[
-            F.coalesce(F.sum(F.when(F.col("_part") == name, F.col("_v"))), F.lit(0.0)).alias(name)
+            F.coalesce(F.sum(F.when(F.col("_part") == name, F.col("_v"))).cast("double"), F.lit(0.0)).alias(name)
             for name, _, _ in parts
         ]
     )
@@ -192,17 +194,18 @@ def reconcile_revenue(by_month: DataFrame, by_quarter: DataFrame, by_year: DataF
                       enriched: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """One row: the three report totals and the enriched total, and whether they agree.
 
-    The enriched total is summed exactly as decimal money before it becomes a
-    double; the totals agree when they lie within ``tolerance`` of each other.
+    Every total is summed as decimal cents before it becomes a double, so
+    it is exact; the totals agree when they lie within ``tolerance`` of
+    each other.
     """
-    exact = enriched.agg(F.coalesce(F.sum("payment_amount"), F.lit(0)).alias("_total"))
     row = _one_row_totals(
         [
             ("by_month", by_month, "revenue"),
             ("by_quarter", by_quarter, "revenue"),
             ("by_year", by_year, "revenue"),
-            ("enriched_total", exact, "_total"),
-        ]
+            ("enriched_total", enriched, "payment_amount"),
+        ],
+        value_type="decimal(22,2)",
     )
     cols = [F.col(c) for c in ("by_month", "by_quarter", "by_year", "enriched_total")]
     spread = F.greatest(*cols) - F.least(*cols)
