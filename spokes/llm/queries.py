@@ -23,7 +23,7 @@ def tokenizer_file() -> str:
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's class of near duplicates: doc_id, class_id and class_size."""
+    """Each document's class of near duplicates: doc_id and class_id."""
     return near_duplicates.near_duplicate_classes(_table(spark, source_dir, "documents"))
 
 
