@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.llm import decontamination, language, near_duplicates, packing, personal_data
+from spokes.llm import (
+    decontamination,
+    language,
+    main_text,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    repeated_passages,
+    sharding,
+    url_reputation,
+)
 
 #: The tokenizer that packing uses, in the folder that TOKENIZER_DIR names.
 TOKENIZER = "word_bpe_49k.json"
@@ -32,6 +43,11 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     return personal_data.personal_data_summary(_table(spark, source_dir, "documents"))
 
 
+def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that stand elsewhere too."""
+    return repeated_passages.remove_repeated_passages(_table(spark, source_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each document stands in benchmark items, in windows of ten words."""
     return decontamination.contamination(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
@@ -48,6 +64,29 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", language.is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "accepted")
 
 
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page may stay, by rules for addresses and by the reputation of its host."""
+    return url_reputation.judge_urls(_table(spark, source_dir, "pages"), _table(spark, source_dir, "labels"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measures of each document's text and whether it reads like good prose."""
+    return quality.judge_quality(_table(spark, source_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article on each page, without the template of its host."""
+    return main_text.main_text(_table(spark, source_dir, "pages"))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents in 40 shards of equal counts, along a Hilbert curve over their metadata."""
+    placed = sharding.hilbert_shards(_table(spark, source_dir, "documents"), ["source", "lang", "n_chars"])
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents as pieces in training sequences of at most 2048 tokens."""
     return packing.pack_documents(_table(spark, source_dir, "documents"), tokenizer_file())
