@@ -1,73 +1 @@
 """Column expressions used by the tables and reports: typing rules, time and report arithmetic."""
-
-from spokes.functions.numeric import (
-    composite_key,
-    format_measure,
-    membership_label,
-    minutes_to_hours,
-    money_total,
-    percent_label,
-    round_half_even,
-    safe_ratio,
-    thousands_label,
-    total,
-    unit_rate,
-)
-from spokes.functions.parsing import (
-    parse_date,
-    parse_flag,
-    parse_money,
-    parse_number,
-    parse_utc_timestamp,
-)
-from spokes.functions.temporal import (
-    age_as_of,
-    age_at_event,
-    as_date,
-    date_key,
-    day_name,
-    day_of_week,
-    duration_minutes,
-    fiscal_month,
-    fiscal_year,
-    iso_day_of_week,
-    month_end_flag,
-    month_name,
-    utc_date,
-    utc_hour,
-    weekday_flag,
-)
-
-__all__ = [
-    "age_as_of",
-    "age_at_event",
-    "composite_key",
-    "format_measure",
-    "as_date",
-    "date_key",
-    "day_name",
-    "day_of_week",
-    "duration_minutes",
-    "fiscal_month",
-    "fiscal_year",
-    "iso_day_of_week",
-    "membership_label",
-    "minutes_to_hours",
-    "money_total",
-    "month_end_flag",
-    "month_name",
-    "parse_date",
-    "parse_flag",
-    "parse_money",
-    "parse_number",
-    "parse_utc_timestamp",
-    "percent_label",
-    "round_half_even",
-    "safe_ratio",
-    "thousands_label",
-    "total",
-    "unit_rate",
-    "utc_date",
-    "utc_hour",
-    "weekday_flag",
-]

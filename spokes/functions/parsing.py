@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Shapes accepted by the typing rules, as full-string regular expressions.
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
-MONEY_SHAPE = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-NUMBER_SHAPE = r"^-?[0-9]+(\.[0-9]+)?$"
+# Shapes accepted by the typing rules. \z ends the whole text; $ would allow a line break after it.
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
+MONEY_SHAPE = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+NUMBER_SHAPE = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 MONEY = DecimalType(12, 2)
 NTZ_EPOCH = "1970-01-01 00:00:00"

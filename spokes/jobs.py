@@ -23,6 +23,7 @@ from spokes.plans.calendar import CALENDAR_END, CALENDAR_START, Calendar, build_
 from spokes.plans.enrich import enrich_payments, enrich_trips
 from spokes.plans.typed import DEFAULT_AS_OF, build_trips, type_payments, type_riders, type_stations
 from spokes.plans.warehouse import (
+    build_warehouse_with_quarantine,
     GOLD,
     QUARANTINE,
     Warehouse,
@@ -87,6 +88,16 @@ def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     return build_warehouse_tables(spark, RawExports(spark, source_dir), warehouse_dir, as_of)
 
 
+def build_warehouse_from_csv(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                             as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    """Full refresh from headerless ``riders_raw.csv``, ``trips_raw.csv`` and so on.
+
+    Lines of the wrong width go to quarantine tables. Returns ``(table_name,
+    row_count, rejected_count)`` per table.
+    """
+    return build_warehouse_with_quarantine(spark, RawExports(spark, source_dir, "csv"), warehouse_dir, as_of)
+
+
 def report_suite(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
                  as_of: Date = DEFAULT_AS_OF) -> DataFrame:
     """Refresh the warehouse, then publish the ten reports from its tables."""

@@ -27,9 +27,11 @@ def distinct_estimate(col: str) -> F.Column:
     """Estimated number of distinct non-null values, as a double.
 
     The sketch is built per task and merged across tasks, so no group's
-    values are ever gathered in one place.
+    values are ever gathered in one place. Sketches pass over empty text, so
+    each value gets a letter in front.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), DISTINCT_LG_K)).cast("double")
+    value = F.concat(F.lit("v"), F.col(col).cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, DISTINCT_LG_K)).cast("double")
 
 
 def station_daily_net_flow(trips: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def rider_features(trips: DataFrame, payments: DataFrame) -> DataFrame:
         (F.col("rideable_type") == "electric_bike").cast("int").alias("electric"),
         (F.col("rideable_type") == "docked_bike").cast("int").alias("docked"),
         (F.col("start_station_id") == F.col("end_station_id")).cast("int").alias("round_trip"),
-        F.date_trunc("month", F.col("started_at")).alias("month"),
+        F.trunc(d, "month").alias("month"),
     )
     riding = ride.groupBy("rider_id").agg(
         F.count(F.lit(1)).alias("trip_count"),
@@ -94,13 +94,14 @@ def propensity_model(max_iter: int = 50, reg_param: float = 0.01) -> Pipeline:
 def membership_propensity(trips: DataFrame, payments: DataFrame, riders: DataFrame) -> DataFrame:
     """Casual riders with their habits and ``member_probability``, highest first.
 
-    Trained on every labelled rider with trips; a rider with no trips has
-    no habits to score and is left out.
+    Trained on riders with trips whose rows agree on a membership. Scored is
+    every rider with trips who has a row that names no membership or says
+    casual, as in the reports. A rider with no trips has no habits to score.
     """
-    labelled = rider_features(trips, payments).join(membership_labels(riders), on="rider_id", how="inner")
-    model = propensity_model().fit(labelled)
-    casual = labelled.filter(F.col("label") == 0.0)
-    scored = model.transform(casual).select(
+    features = rider_features(trips, payments)
+    model = propensity_model().fit(features.join(membership_labels(riders), on="rider_id", how="inner"))
+    casual = riders.filter(~F.col("is_member").eqNullSafe(F.lit(True))).select("rider_id")
+    scored = model.transform(features.join(casual, on="rider_id", how="left_semi")).select(
         "rider_id",
         *FEATURES,
         vector_to_array("probability")[1].alias("member_probability"),

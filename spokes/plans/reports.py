@@ -108,8 +108,8 @@ def membership_measures(trips_enriched: DataFrame, riders: DataFrame, keys: Sequ
 
     Pairing a trip with every rider row of its id only repeats additive
     measures, so trips are first folded per rider and key and only then
-    joined to the riders. A rider with a third of all trips is reduced to
-    one row per key before the join, which then compares two aggregates.
+    joined to the riders, and the join compares two aggregates. The partial
+    aggregate before the exchange folds most of a busy rider's trips.
     """
     per_rider = trips_enriched.groupBy("rider_id", *keys).agg(
         F.sum("trip_duration_min").alias("_minutes"), F.count("trip_id").alias("_trips")

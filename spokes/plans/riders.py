@@ -128,8 +128,9 @@ def rider_cohort_retention(riders: DataFrame, trips: DataFrame,
     A cohort is the month of account start; a rider whose rows give two
     start months belongs to both. A rider is retained at offset k when they
     have a trip starting (UTC) in the k-th month after their cohort month.
-    Riders and their active months are each reduced to distinct pairs
-    before they are joined, so the join compares rider-month rows, not trips.
+    Months outside those that the trips cover are unknown: both results are
+    null there. Riders and their active months are each reduced to distinct
+    pairs before they are joined, so the join compares rider-month rows.
     """
     cohorts = (
         riders.filter(F.col("account_start_date").isNotNull())
@@ -150,12 +151,15 @@ def rider_cohort_retention(riders: DataFrame, trips: DataFrame,
     )
     sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_riders"))
     grid = sizes.select("cohort", "cohort_riders", F.explode(F.array(*[F.lit(k) for k in offsets])).alias("offset_months"))
+    covered = active.agg(F.min("active"), F.max("active")).first()
+    target = F.add_months("cohort", F.col("offset_months"))
+    known = target.between(*(F.lit(month).cast("date") for month in covered))
     out = grid.join(retained, on=["cohort", "offset_months"], how="left").select(
         F.year("cohort").alias("cohort_year"),
         F.month("cohort").alias("cohort_month"),
         "offset_months",
         "cohort_riders",
-        F.coalesce(F.col("retained_riders"), F.lit(0)).cast("bigint").alias("retained_riders"),
+        F.when(known, F.coalesce(F.col("retained_riders"), F.lit(0))).cast("bigint").alias("retained_riders"),
     )
     pct = round_half_even(safe_ratio(F.col("retained_riders") * 100.0, F.col("cohort_riders")), 2)
     return out.withColumn("retention_pct", pct)

@@ -54,10 +54,15 @@ def build_trips(
     rider row that shares its id. Spark picks the join strategy: a rider
     table under the broadcast threshold is broadcast at run time, a larger
     one is shuffled, and adaptive execution splits a skewed rider partition.
+
+    The join key is derived from ``rider_id``. Grouping by rider afterwards
+    then has an exchange of its own, behind a partial aggregate. If it reused
+    the join's partitioning, Spark could not split a busy rider's partition.
     """
-    trips = type_trip_times(raw_trips, strict)
-    birthdays = riders.select("rider_id", "birthday_date")
-    joined = trips.join(birthdays, on="rider_id", how="inner")
+    key = F.concat(F.lit("r"), F.col("rider_id"))
+    trips = type_trip_times(raw_trips, strict).withColumn("_rider", key)
+    birthdays = riders.select(key.alias("_rider"), "birthday_date")
+    joined = trips.join(birthdays, on="_rider", how="inner")
     return joined.select(
         *[F.col(c) for c in schemas.TRIP_COLUMNS],
         duration_minutes("started_at", "ended_at").alias("trip_duration_min"),

@@ -185,6 +185,26 @@ def run_report_suite(
     return row_counts(wh, run_together(steps), "report_name")
 
 
+def build_warehouse_with_quarantine(
+    spark: SparkSession, exports: RawExports, root: str | None = None, as_of: dt.date | str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Build from comma-separated exports and keep their lines of the wrong width in quarantine.
+
+    Returns one ``(table_name, row_count, rejected_count)`` row per published
+    table; the calendar has no export and so no rejected lines.
+    """
+    tables = {"dim_riders": "riders", "fact_payments": "payments", "dim_stations": "stations", "fact_trips": "trips"}
+    counts = build_warehouse(spark, exports, root, as_of)
+    wh = Warehouse(spark, root)
+    paths = run_together(
+        {table: (lambda k=kind: wh.publish(exports.rejected(k), QUARANTINE, f"{k}_lines")) for table, kind in tables.items()}
+    )
+    rejected = row_counts(wh, paths, "table_name").withColumnRenamed("row_count", "rejected_count")
+    return counts.join(rejected, "table_name", "left").select(
+        "table_name", "row_count", F.coalesce("rejected_count", F.lit(0)).cast("bigint").alias("rejected_count")
+    )
+
+
 def with_start_month(trips: DataFrame) -> DataFrame:
     """Typed trips plus UTC ``start_year`` and ``start_month`` (null without a start)."""
     d = utc_date("started_at")
@@ -201,8 +221,9 @@ def publish_trips_by_month(warehouse: Warehouse, trips: DataFrame, name: str = "
     """Publish typed trips partitioned by start year and month; returns the stored table.
 
     Readers that filter on ``start_year`` and ``start_month`` read only those
-    folders. Each task writes one file per month it holds; the input is in
-    start order, so a task holds few months.
+    folders. Rows are rebalanced by month before the write, so a month has
+    files in proportion to its size, and a large month is split among tasks.
     """
-    path = warehouse.publish(with_start_month(trips), GOLD, name, partition_by=["start_year", "start_month"])
+    by_month = with_start_month(trips).hint("rebalance", F.col("start_year"), F.col("start_month"))
+    path = warehouse.publish(by_month, GOLD, name, partition_by=["start_year", "start_month"])
     return warehouse.load(path, TRIPS_BY_MONTH).select(*TRIPS_BY_MONTH.fieldNames())

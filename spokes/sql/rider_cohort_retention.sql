@@ -9,10 +9,16 @@
 )
 , sizes AS (SELECT cohort, count(*) AS n FROM cohorts GROUP BY 1)
 , offsets AS (SELECT * FROM (VALUES (1), (3), (6), (12)) t(k))
-SELECT CAST(year(s.cohort) AS INTEGER) AS cohort_year, CAST(month(s.cohort) AS INTEGER) AS cohort_month,
-       CAST(o.k AS INTEGER) AS offset_months, CAST(s.n AS BIGINT) AS cohort_riders,
-       CAST((SELECT count(*) FROM cohorts c JOIN active a ON c.rider_id = a.rider_id
-             WHERE c.cohort = s.cohort AND a.active = s.cohort + to_months(o.k)) AS BIGINT) AS retained_riders,
-       round_even(100.0 * (SELECT count(*) FROM cohorts c JOIN active a ON c.rider_id = a.rider_id
-             WHERE c.cohort = s.cohort AND a.active = s.cohort + to_months(o.k)) / s.n * 100, 0) / 100 AS retention_pct
-FROM sizes s, offsets o
+, covered AS (SELECT min(active) AS first_month, max(active) AS last_month FROM active)
+, counted AS (
+    SELECT s.cohort, o.k, s.n,
+           CASE WHEN s.cohort + to_months(o.k) BETWEEN v.first_month AND v.last_month
+                THEN (SELECT count(*) FROM cohorts c JOIN active a ON c.rider_id = a.rider_id
+                      WHERE c.cohort = s.cohort AND a.active = s.cohort + to_months(o.k)) END AS retained
+    FROM sizes s, offsets o, covered v
+)
+SELECT CAST(year(cohort) AS INTEGER) AS cohort_year, CAST(month(cohort) AS INTEGER) AS cohort_month,
+       CAST(k AS INTEGER) AS offset_months, CAST(n AS BIGINT) AS cohort_riders,
+       CAST(retained AS BIGINT) AS retained_riders,
+       round_even(100.0 * retained / n * 100, 0) / 100 AS retention_pct
+FROM counted

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
+
 from spokes import schemas
-from spokes.sources.exports import RawExports, read_raw_csv
+from spokes import jobs
+from spokes.sources.exports import RawExports, read_raw_csv, split_raw_csv
 
 
 def _rows(df):
@@ -35,3 +38,30 @@ def test_short_rows_are_padded_with_nulls(spark, scratch):
     got = {r["station_id"]: tuple(r) for r in read_raw_csv(spark, str(folder), schemas.STATION_COLUMNS).collect()}
     assert got["s1"] == ("s1", "Dock, North", "41.9", None)
     assert got["s2"] == ("s2", "  Spaced  ", "41.8", "-87.6")
+
+
+@pytest.mark.parametrize("line", ["s1,Dock, North,41.9,-87.6", "s1,Dock,41.9,-87.6,"])
+def test_surplus_fields_raise_or_are_set_aside(spark, scratch, line):
+    folder = Path(scratch) / f"long-{len(line)}"
+    folder.mkdir()
+    (folder / "part.csv").write_text(f's2,"Dock, South",41.8,-87.5\n{line}\ns3,Short,41.7\n')
+    with pytest.raises(Exception, match="surplus fields"):
+        read_raw_csv(spark, str(folder), schemas.STATION_COLUMNS).collect()
+    rows, lines = split_raw_csv(spark, str(folder), schemas.STATION_COLUMNS)
+    assert _rows(rows) == [("s2", "Dock, South", "41.8", "-87.5")]
+    assert rows.select("station_id").count() == 1
+    assert _rows(lines) == sorted([(line,), ("s3,Short,41.7",)], key=repr)
+
+
+def test_warehouse_from_csv_equals_the_one_from_parquet(spark, odd, scratch):
+    exports = RawExports(spark, odd)
+    for kind, (export, _) in schemas.RAW_EXPORTS.items():
+        exports.raw(kind).write.csv(
+            f"{scratch}/csv/{export}.csv", quote='"', escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
+    with open(f"{scratch}/csv/stations_raw.csv/part-more.csv", "w") as more:
+        more.write("made,up,line\n")
+    got = {r["table_name"]: (r["row_count"], r["rejected_count"]) for r in
+           jobs.build_warehouse_from_csv(spark, f"{scratch}/csv", f"{scratch}/from-csv").collect()}
+    expected = {r["table_name"]: r["row_count"] for r in jobs.build_warehouse(spark, odd, f"{scratch}/from-parquet").collect()}
+    assert got == {table: (n, int(table == "dim_stations")) for table, n in expected.items()}

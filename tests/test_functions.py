@@ -23,7 +23,8 @@ ODD_TEXT = ["", " ", "N/A", "n/a", "unknown", "--", "TBD", "yesterday", "payment
             "12021-01-01", "2021-01-01", "2021-01-01 10:00:00", "2021-01-01T10:00:00", "2021-01-01 10:00:00.5",
             "2021-01-01 10:00:00.123456", "2021-01-01 10:00", "2021-01-01  10:00:00", "0000-00-00 00:00:00",
             "2021-02-30 10:00:00", "2021-01-01 24:00:00", "2021-01-01 10:60:00", "True", "true", "TRUE", "tRuE",
-            "false", "FALSE", "t", "1", "yes", "trueish", "ümlaut", "99999999999.99", "9999999999.99"]
+            "false", "FALSE", "t", "1", "yes", "trueish", "ümlaut", "99999999999.99", "9999999999.99",
+            "2021-01-01\n", "2021-01-01 10:00:00\n", "9.00\n", "41.8\n"]
 
 
 def _values(seed: int = 11, n: int = 1500) -> list[str | None]:

@@ -84,9 +84,8 @@ def test_propensity_separates_planted_habits(spark):
 def test_propensity_scores_every_casual_rider_with_trips(spark, sf_small):
     scored = jobs.membership_propensity(spark, sf_small)
     s = jobs.Sources(spark, sf_small)
-    labels = propensity.membership_labels(s.riders())
-    riders_with_trips = s.trips().select("rider_id").distinct()
-    expected = labels.filter("label = 0").join(riders_with_trips, "rider_id").count()
-    assert scored.count() == expected
+    casual = {r["rider_id"] for r in s.riders().collect() if r["is_member"] is not True}
+    riding = {r["rider_id"] for r in s.trips().select("rider_id").collect()}
+    assert sorted(r["rider_id"] for r in scored.select("rider_id").collect()) == sorted(casual & riding)
     bounds = scored.agg(F.min("member_probability"), F.max("member_probability")).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0

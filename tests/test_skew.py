@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spokes.plans import reports
 from spokes.plans.calendar import Calendar
 from spokes.plans.enrich import enrich_trips
+from spokes.plans.riders import rider_cohort_retention, rider_month_trips
 from spokes.plans.typed import build_trips, type_riders
 
 N_TRIPS = 300_000
@@ -77,3 +78,29 @@ def test_membership_report_with_hot_rider(spark, hot_rider):
     got = {r["relation_type"]: r["total_minutes"] for r in reports.ride_time_by_membership(enriched, riders).collect()}
     members = trips.filter((F.col("rider_id").cast("long") % 2) == 0).count()
     assert got == {"Member": 10.0 * members, "Casual": 10.0 * (N_TRIPS - members)}
+
+
+def test_reports_by_rider_can_split_a_hot_rider(spark, hot_rider):
+    """Grouping by rider must not reuse the join's partitioning, or Spark may not split that join."""
+    trips, riders = hot_rider
+    gold = build_trips(trips, riders)
+    for report in (
+        rider_month_trips(gold),
+        reports.ride_time_by_membership(enrich_trips(gold, Calendar.generate(spark)), riders),
+        rider_cohort_retention(riders, gold),
+    ):
+        plan = report._jdf.queryExecution().executedPlan().treeString()
+        above = plan[: plan.rindex("SortMergeJoin")].splitlines()
+        exchange = max(k for k, line in enumerate(above) if "Exchange" in line)
+        assert any("HashAggregate" in line for line in above[exchange + 1 :]), plan
+
+
+def test_retention_is_unknown_where_no_trips_were_recorded(spark, hot_rider):
+    """Accounts start in January 2020, and all trips are in June 2021: no month measured is covered."""
+    trips, riders = hot_rider
+    rows = rider_cohort_retention(riders, build_trips(trips, riders)).collect()
+    assert {(r["offset_months"], r["retained_riders"], r["retention_pct"]) for r in rows} == {(k, None, None) for k in (1, 3, 6, 12)}
+    covered = riders.withColumn("account_start_date", F.when(F.col("rider_id") == "1", F.lit("2021-05-31")).otherwise("2021-03-15").cast("date"))
+    half = build_trips(trips.filter("rider_id = '1'"), riders)
+    got = {(r["cohort_month"], r["offset_months"]): r["retained_riders"] for r in rider_cohort_retention(covered, half).collect()}
+    assert (got[5, 1], got[3, 3], got[5, 3]) == (1, 0, None)
