@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import zlib
@@ -12,9 +13,10 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from spokes.llm.scratch import stored
 
@@ -27,6 +29,9 @@ GROUP_PIECES = 20_000
 
 #: Words whose tokens a task remembers before it starts afresh.
 _MEMORY = 500_000
+#: Characters below this are Latin letters and signs, without combining marks.
+_LATIN_END = 0x250
+_LATIN_LIMIT = chr(_LATIN_END)
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"  # str.split() takes these for white space, tokenizers don't
 
 
@@ -34,11 +39,32 @@ class WordTokens:
     """Token ids of texts, for tokenizers that cut at white space before all else.
 
     A word then has the same ids wherever it stands, so each is tokenised once and remembered.
+    Tokenizers that ignore case and cut words by a pattern into byte-level pieces go further: their
+    pieces are remembered too, and a new word often consists of known ones.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
+        parts = json.loads(definition)
+        self._special = [x["content"] for x in parts.get("added_tokens") or ()]
+        self._pattern = self._piece_pattern(parts)
+        if self._pattern:
+            level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            self._bytes = {code: level.pre_tokenize_str(chr(code))[0][0] for code in range(_LATIN_END)}
+
+    @staticmethod
+    def _piece_pattern(parts: dict) -> regex.Pattern | None:
+        """How words are cut into pieces, if case and the pieces' bytes are all else that matters."""
+        normal = [x["type"] for x in (parts.get("normalizer") or {}).get("normalizers", ())]
+        steps = (parts.get("pre_tokenizer") or {}).get("pretokenizers", ())
+        if normal != ["NFC", "Replace", "Lowercase"] or [x["type"] for x in steps] != ["Split", "ByteLevel"]:
+            return None
+        cut, level = steps
+        plain = cut["invert"] and cut["behavior"] == "Removed" and not level["add_prefix_space"] and not level["use_regex"]
+        return regex.compile(cut["pattern"]["Regex"]) if plain and "Regex" in cut["pattern"] else None
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
@@ -47,11 +73,27 @@ class WordTokens:
         new = list({word for words in split for word in words if word not in known})
         if len(known) + len(new) > _MEMORY:
             known.clear()
+            self._pieces.clear()
             new = list({word for words in split for word in words})
+        if self._pattern:
+            latin = [word for word in new if max(word) < _LATIN_LIMIT and "\u0130" not in word and not any(x in word for x in self._special)]
+            known.update((word, self._latin(word)) for word in latin)
+            new = [word for word in new if word not in known]
         for start in range(0, len(new), 64):
             known.update(self._new(new[start : start + 64]))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
+    def _latin(self, word: str) -> bytes:
+        """Ids of a word of Latin letters, which have one composed form and one small letter each."""
+        found = []
+        for piece in self._pattern.findall(word.lower()):
+            ids = self._pieces.get(piece)
+            if ids is None:
+                ids = b"".join([x.id.to_bytes(4, "little") for x in self._model.tokenize(piece.translate(self._bytes))])
+                self._pieces[piece] = ids
+            found.append(ids)
+        return b"".join(found)
+
     def _new(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """Ids of different words, tokenised as one text and dealt back by their places in it."""
         starts = np.cumsum([0] + [len(word) + 1 for word in words])

@@ -192,15 +192,15 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     filed = documents.mapInArrow(_file, f"doc_id {kind}, first int, last int, place int, string long, whole long")
-    wholes = filed.groupBy("string", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("example"))
-    wholes = stored(wholes)
-    strings = wholes.groupBy("string").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).filter("total > 1")
-    wholes = stored(wholes.join(strings.select("string", "kinds"), "string"))
+    # Most strings occur once, so only those that don't are kept between the steps.
+    strings = filed.groupBy("string").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("varied"))
+    repeated = stored(filed.join(stored(strings.filter("n > 1").drop("n")), "string"))
+    wholes = repeated.groupBy("string", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("example"))
     # A run that occurs twice as a whole is settled. One of its kind still stands for it in the sort.
     found = stored(
-        filed.join(wholes, ["string", "whole"]).select(
+        repeated.join(wholes, ["string", "whole"]).select(
             "doc_id", "first", "last", "place", "string", (F.col("n") > 1).alias("settled"),
-            ((F.col("kinds") > 1) & (F.col("example") == F.struct("doc_id", "first"))).alias("sorted"),
+            (F.col("varied") & (F.col("example") == F.struct("doc_id", "first"))).alias("sorted"),
         ).filter("settled or sorted")
     )
     settled = found.filter("settled").select("doc_id", F.col("first").cast("long").alias("start_at"), (F.col("last") + LENGTH).cast("long").alias("end_at"))
