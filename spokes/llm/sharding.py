@@ -74,9 +74,9 @@ def hilbert_order(documents: DataFrame, dimensions: Sequence[str], bits: int = B
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
     names = [f"at_{k}" for k in range(len(dimensions))]
-    known = documents.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), *dimensions)
+    known = documents.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), *(F.col(x).alias(name) for x, name in zip(dimensions, names, strict=True)))
     known = stored(known)
-    known = known.select("doc_id", "size", "text_crc32", *(x.alias(name) for x, name in zip(_numbers(known, dimensions), names, strict=True)))
+    known = known.select("doc_id", "size", "text_crc32", *(x.alias(name) for x, name in zip(_numbers(known, names), names, strict=True)))
     steps = [k / 2**bits for k in range(1, 2**bits)]
     cuts = known.agg(*(F.percentile_approx(name, steps, 10_000).alias(name) for name in names)).first()
     edges = [np.unique(np.array(cuts[name] or [], np.float64)) for name in names]

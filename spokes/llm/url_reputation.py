@@ -97,7 +97,8 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, s
     """Whether to keep each page: page_id, host, path, rule, verdict and good_share.
 
     The longest rule that fits decides (of equally long ones, the last given). Elsewhere the host's
-    reputation does: it blocks only hosts that are bad beyond doubt, so unknown ones are allowed.
+    reputation does: it blocks only hosts that are bad beyond doubt. One without labelled pages is
+    judged by its domain and suffix.
     A page's outcome is the label of the document whose number is the first number that fills a part
     of its path; good means of high quality and not toxic. Without a `://`, or with a null url, host
     and path are empty, and all such pages share one reputation. Other columns are ignored.
