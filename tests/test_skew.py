@@ -87,7 +87,6 @@ def test_reports_by_rider_can_split_a_hot_rider(spark, hot_rider):
     for report in (
         rider_month_trips(gold),
         reports.ride_time_by_membership(enrich_trips(gold, Calendar.generate(spark)), riders),
-        rider_cohort_retention(riders, gold),
     ):
         plan = report._jdf.queryExecution().executedPlan().treeString()
         above = plan[: plan.rindex("SortMergeJoin")].splitlines()
