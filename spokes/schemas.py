@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql.types import (
     BooleanType,
     DateType,
-    DecimalType,
     DoubleType,
     IntegerType,
     StringType,
@@ -68,7 +67,6 @@ RAW_PAYMENTS = text_schema(PAYMENT_COLUMNS)
 RAW_STATIONS = text_schema(STATION_COLUMNS)
 RAW_TRIPS = text_schema(TRIP_COLUMNS)
 RAW_LATE_TRIPS = with_timestamp(RAW_TRIPS, DELIVERED_AT)
-RAW_RIDER_UPDATES = with_timestamp(RAW_RIDERS, UPDATED_AT)
 
 # Types of the typed columns; columns not listed stay text.
 RIDER_TYPES = {
@@ -95,22 +93,6 @@ GOLD_RIDERS = StructType(
         StructField("is_member", BooleanType()),
     ]
 )
-GOLD_PAYMENTS = StructType(
-    [
-        StructField("payment_id", _S),
-        StructField("payment_date", DateType()),
-        StructField("payment_amount", DecimalType(12, 2)),
-        StructField("rider_id", _S),
-    ]
-)
-GOLD_STATIONS = StructType(
-    [
-        StructField("station_id", _S),
-        StructField("station_name", _S),
-        StructField("station_lat", DoubleType()),
-        StructField("station_long", DoubleType()),
-    ]
-)
 GOLD_TRIPS = StructType(
     [
         StructField("trip_id", _S),
@@ -125,24 +107,3 @@ GOLD_TRIPS = StructType(
     ]
 )
 GOLD_TRIP_COLUMNS = tuple(f.name for f in GOLD_TRIPS.fields)
-
-CALENDAR_COLUMNS = (
-    "date_key",
-    "calendar_date",
-    "year",
-    "month_name",
-    "month",
-    "day_name",
-    "day_of_week",
-    "iso_day_of_week",
-    "is_weekday",
-    "day_of_month",
-    "is_month_end",
-    "day_of_year",
-    "iso_week",
-    "quarter",
-    "fiscal_year_oct",
-    "fiscal_month_oct",
-    "fiscal_year_jul",
-    "fiscal_month_jul",
-)
