@@ -24,6 +24,8 @@ LENGTH = 400
 ANCHOR = 100
 #: Bytes of surroundings sorted at once.
 SORT_BYTES = 1 << 20
+#: A run of passages is hot if its copies are more than one in this many of all runs.
+HOT_RUNS = 1000
 
 _PLACE = np.uint64((1 << 31) - 1)
 _BYTE_CODES = seeds(256, stream=6)
@@ -185,6 +187,20 @@ def _sort_surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield search(pa.Table.from_batches(held))
 
 
+def _with_copies(runs: DataFrame, wholes: DataFrame) -> DataFrame:
+    """The runs that occur twice or more, by the counts in `wholes`.
+
+    Each run with more than one in HOT_RUNS of all rows is looked up in a broadcast table, which has
+    fewer than HOT_RUNS rows, so that no task gets all copies of it.
+    """
+    keys = ["string", "whole"]
+    total = wholes.agg(F.sum("n")).first()[0] or 0
+    copied = wholes.filter("n > 1")
+    hot = F.broadcast(copied.filter(F.col("n") * HOT_RUNS > total).select(keys))
+    rest = copied.filter(F.col("n") * HOT_RUNS <= total).select(keys)
+    return runs.join(hot, keys, "left_semi").unionByName(runs.join(hot, keys, "left_anti").join(rest, keys, "left_semi"))
+
+
 def repeated_ranges(documents: DataFrame) -> DataFrame:
     """Ranges of bytes that passages of LENGTH bytes cover which also start elsewhere.
 
@@ -195,17 +211,14 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     # Most strings occur once, so only those that don't are kept between the steps.
     strings = filed.groupBy("string").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("varied"))
     repeated = stored(filed.join(stored(strings.filter("n > 1").drop("n")), "string"))
-    wholes = repeated.groupBy("string", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("example"))
+    example = F.min(F.struct("doc_id", "first", "last", "place")).alias("example")
+    wholes = stored(repeated.groupBy("string", "whole").agg(F.count("*").alias("n"), F.max("varied").alias("varied"), example))
     # A run that occurs twice as a whole is settled. One of its kind still stands for it in the sort.
-    found = stored(
-        repeated.join(wholes, ["string", "whole"]).select(
-            "doc_id", "first", "last", "place", "string", (F.col("n") > 1).alias("settled"),
-            (F.col("varied") & (F.col("example") == F.struct("doc_id", "first"))).alias("sorted"),
-        ).filter("settled or sorted")
+    settled = _with_copies(repeated, wholes).select(
+        "doc_id", F.col("first").cast("long").alias("start_at"), (F.col("last") + LENGTH).cast("long").alias("end_at")
     )
-    settled = found.filter("settled").select("doc_id", F.col("first").cast("long").alias("start_at"), (F.col("last") + LENGTH).cast("long").alias("end_at"))
     size = F.col("last") - F.col("first") + LENGTH
-    surroundings = documents.join(found.filter("sorted"), "doc_id").select(
+    surroundings = documents.join(wholes.filter("varied").select("string", "example.*"), "doc_id").select(
         "doc_id", "first", "place", "string", size.alias("size"), F.substring(F.col("text").cast("binary"), F.col("first") + 1, size).alias("bytes")
     )
     ranges = surroundings.repartition("string").sortWithinPartitions("string").mapInArrow(_sort_surroundings, f"doc_id {kind}, start_at long, end_at long")
