@@ -74,6 +74,13 @@ def test_near_duplicates_join_copies_and_edited_texts(spark, odd_texts):
     assert found == {k: 5 if k in (5, 6, 7) else k for k in range(len(odd_texts))}
 
 
+def test_a_text_finds_its_class_though_another_text_stands_for_the_band(spark):
+    words = _prose(4, 400).split()
+    chain = [" ".join([f"new{n}" for n in range(12 * k)] + words[12 * k :]) for k in range(6)]  # neighbours are alike, the ends are not
+    found = _by_id(near_duplicates.near_duplicate_classes(_documents(spark, chain)))
+    assert {row["class_id"] for row in found.values()} == {0}
+
+
 def test_consistent_samples_agree_as_often_as_weights_overlap():
     shingles = np.arange(1, 61, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     one, other = np.ones(60), np.ones(60)
@@ -83,7 +90,9 @@ def test_consistent_samples_agree_as_often_as_weights_overlap():
     assert abs((samples[0] == samples[1]).mean() - expected) < 0.03
 
 
-def test_repeated_passages_equal_a_search_over_all_starts(spark, odd_texts):
+@pytest.mark.parametrize("hot_runs", [0, repeated_passages.HOT_RUNS])  # no run is hot, or all are
+def test_repeated_passages_equal_a_search_over_all_starts(spark, odd_texts, monkeypatch, hot_runs):
+    monkeypatch.setattr(repeated_passages, "HOT_RUNS", hot_runs)
     data = [(text or "").encode() for text in odd_texts]
     counts = Counter(x[k : k + 400] for x in data for k in range(len(x) - 399))
     found = _by_id(repeated_passages.remove_repeated_passages(_documents(spark, odd_texts)))
