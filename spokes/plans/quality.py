@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokes import schemas
@@ -213,23 +213,24 @@ def reconcile_revenue(by_month: DataFrame, by_quarter: DataFrame, by_year: DataF
 
 
 def reconcile_ride_time(by_weekday: DataFrame, by_hour: DataFrame) -> DataFrame:
-    """One row: minutes and trips of the weekday and hour reports, and whether they agree."""
-    row = _one_row_totals(
-        [
-            ("weekday_minutes", by_weekday, "total_minutes"),
-            ("hour_minutes", by_hour, "total_minutes"),
-            ("weekday_trips", by_weekday, "trip_count"),
-            ("hour_trips", by_hour, "trip_count"),
-        ]
+    """One row: minutes and trips of the weekday and hour reports, and whether they agree.
+
+    Each report is computed once; its minutes and trips are summed together.
+    """
+    reports = {"weekday": by_weekday, "hour": by_hour}
+    rows = stack(
+        [report.select(F.lit(name).alias("_report"), "total_minutes", "trip_count") for name, report in reports.items()]
     )
-    agree = (F.col("weekday_minutes") == F.col("hour_minutes")) & (F.col("weekday_trips") == F.col("hour_trips"))
-    return row.select(
-        "weekday_minutes",
-        "hour_minutes",
-        F.col("weekday_trips").cast("bigint").alias("weekday_trips"),
-        F.col("hour_trips").cast("bigint").alias("hour_trips"),
-        agree.alias("all_equal"),
+
+    def summed(name: str, column: str, kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_report") == name, F.col(column))), F.lit(0)).cast(kind)
+
+    totals = rows.agg(
+        *[summed(name, "total_minutes", "double").alias(f"{name}_minutes") for name in reports],
+        *[summed(name, "trip_count", "bigint").alias(f"{name}_trips") for name in reports],
     )
+    agree = (F.col("weekday_minutes") == F.col("hour_minutes")) & (F.col("weekday_trips") == F.col("hour_trips"))
+    return totals.withColumn("all_equal", agree)
 
 
 def late_delivery_lag(raw_trips: DataFrame, late_trips: DataFrame) -> DataFrame:

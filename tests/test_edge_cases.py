@@ -14,7 +14,7 @@ from pathlib import Path
 import pytest
 
 from spokes import schemas
-from spokes.plans import reports, riders as rider_plans
+from spokes.plans import quality, reports, riders as rider_plans
 from spokes.plans.calendar import Calendar
 from spokes.plans.enrich import enrich_payments, enrich_trips
 from spokes.plans.typed import build_trips, type_payments, type_riders, type_stations
@@ -190,3 +190,38 @@ def test_calendar_values(tables):
            for r in cal.filter(cal.calendar_date.isin(list(CALENDAR_CASES))).collect()}
     assert got == CALENDAR_CASES
     assert cal.count() == 3288
+
+
+def test_ride_time_by_rideable_type(tables):
+    got = rows(reports.ride_time_by_rideable_type(tables["trips_enriched"]),
+               "rideable_type", "total_minutes", "trip_count", "avg_minutes")
+    assert got == [("classic", 60, 2, 30.0), ("docked", 90, 2, 45.0), ("electric", 7, 3, 2.33)]
+
+
+def test_ride_time_by_year_month(tables):
+    got = rows(reports.ride_time_by_year_month(tables["trips_enriched"]),
+               "year", "month", "total_minutes", "trip_count", "avg_minutes")
+    assert got == [(2021, 2, 158, 5, 31.6), (2021, 3, -1, 2, -0.5)]
+
+
+def test_ride_time_by_membership_weekday(tables):
+    got = rows(reports.ride_time_by_membership_weekday(tables["trips_enriched"], tables["riders"]),
+               "relation_type", "day_of_week", "total_minutes", "trip_count", "avg_minutes")
+    assert got == [("Casual", 2, 7, 3, 2.33), ("Casual", 3, 0, 1, 0.0),
+                   ("Member", 1, 57, 1, 57.0), ("Member", 2, 3, 1, 3.0), ("Member", 4, 90, 1, 90.0)]
+
+
+def test_membership_share_by_year_month(tables):
+    got = rows(reports.membership_share_by_year_month(tables["trips_enriched"], tables["riders"]),
+               "year", "month", "member_minutes", "casual_minutes", "member_share_pct")
+    assert got == [(2021, 2, 150, 8, 94.94), (2021, 3, 0, -1, 0.0)]
+
+
+def test_ride_time_reconciliation(tables):
+    enriched = tables["trips_enriched"]
+    by_weekday, by_hour = reports.ride_time_by_weekday(enriched), reports.ride_time_by_hour(enriched)
+    assert quality.reconcile_ride_time(by_weekday, by_hour).collect() == [(157.0, 157.0, 7, 7, True)]
+    missing = by_hour.filter("start_hour != 17")
+    assert quality.reconcile_ride_time(by_weekday, missing).collect() == [(157.0, 67.0, 7, 6, False)]
+    none = quality.reconcile_ride_time(by_weekday.limit(0), by_hour.limit(0)).collect()
+    assert none == [(0.0, 0.0, 0, 0, True)]

@@ -56,3 +56,8 @@ def test_hourly_balance_window_is_partitioned(spark, sf_small):
     assert "Window" in plan
     assert "SinglePartition" not in plan
     assert "partial_sum" in plan
+
+
+def test_reconciliation_reads_trips_once_for_each_report(spark, sf_small):
+    plan = jobs.ride_time_reconciliation(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "trip_id" in line for line in plan.splitlines()) == 2
