@@ -14,7 +14,7 @@ from pathlib import Path
 import pytest
 
 from spokes import schemas
-from spokes.plans import quality, reports, riders as rider_plans
+from spokes.plans import insights, quality, reports, riders as rider_plans
 from spokes.plans.calendar import Calendar
 from spokes.plans.enrich import enrich_payments, enrich_trips
 from spokes.plans.typed import build_trips, type_payments, type_riders, type_stations
@@ -225,3 +225,29 @@ def test_ride_time_reconciliation(tables):
     assert quality.reconcile_ride_time(by_weekday, missing).collect() == [(157.0, 67.0, 7, 6, False)]
     none = quality.reconcile_ride_time(by_weekday.limit(0), by_hour.limit(0)).collect()
     assert none == [(0.0, 0.0, 0, 0, True)]
+
+
+def test_rider_totals(tables):
+    got = rows(rider_plans.rider_totals(tables["payments"], tables["trips"]), "rider_id", "revenue", "trip_count", "total_minutes")
+    assert sorted(got) == [("1", 27, 4, 160), ("2", 1, 3, 7), ("3", 3.5, 1, 0), ("9", 5, 0, 0)]
+
+
+def test_riders_by_signup_month(tables):
+    got = rows(rider_plans.riders_by_signup_month(tables["riders"]), "year", "month", "rider_count", "member_count")
+    assert sorted(got) == [(2019, 3, 1, 0), (2020, 1, 1, 0), (2021, 2, 1, 1)]
+
+
+def test_station_flows(tables):
+    got = rows(insights.station_flows(tables["trips"]), "start_station_id", "end_station_id", "trip_count", "total_minutes")
+    assert sorted(got) == [("A", "B", 2, 13), ("A", "C", 1, 57), ("B", "A", 1, 8), ("B", "B", 1, -1), ("C", "A", 1, 90)]
+
+
+def test_revenue_by_membership(tables):
+    got = rows(reports.revenue_by_membership(tables["payments_enriched"]), "relation_type", "revenue", "payment_count")
+    assert got == [("Member", 18.0, 2), ("Casual", 4.5, 2)]
+
+
+def test_rows_that_reports_leave_out_or_count_below_zero(tables):
+    orphans = quality.orphan_payments(tables["payments"], tables["riders"], tables["calendar"])
+    assert sorted(rows(orphans, "payment_id", "reason")) == [("p5", "outside_calendar"), ("p6", "unknown_rider")]
+    assert rows(quality.negative_duration_trips(tables["trips"]), "trip_id", "trip_duration_min") == [("t5", -1.0)]
