@@ -81,6 +81,17 @@ def test_a_text_finds_its_class_though_another_text_stands_for_the_band(spark):
     assert {row["class_id"] for row in found.values()} == {0}
 
 
+def test_near_copies_are_found_among_many_texts_from_one_form(spark):
+    """Pages filled in from one form share most words, but only two versions of one page are alike."""
+    form = _prose(1, 256).split()
+    texts = []
+    for page in range(200):
+        words = form[:128] + _prose(1000 + page, 40).split() + form[128:]
+        texts += [" ".join(words), " ".join("changed" if k % 60 == 20 else word for k, word in enumerate(words))]
+    classes = {row.doc_id: row.class_id for row in near_duplicates.near_duplicate_classes(_documents(spark, texts)).collect()}
+    assert classes == {doc: doc - doc % 2 for doc in range(len(texts))}
+
+
 def test_consistent_samples_agree_as_often_as_weights_overlap():
     shingles = np.arange(1, 61, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     one, other = np.ones(60), np.ones(60)
