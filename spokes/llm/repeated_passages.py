@@ -22,7 +22,7 @@ from spokes.llm.scratch import stored
 LENGTH = 400
 #: Bytes of the strings that passages are filed under.
 ANCHOR = 100
-#: Bytes of surroundings sorted at once.
+#: Bytes of surroundings sorted at once. Those of a string that has more are counted start by start.
 SORT_BYTES = 1 << 20
 #: A run of passages is hot if its copies are more than one in this many of all runs.
 HOT_RUNS = 1000
@@ -187,6 +187,36 @@ def _sort_surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield search(pa.Table.from_batches(held))
 
 
+def _single_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every passage in some surroundings: its start, and a hash of its bytes and its string's place."""
+    for batch in batches:
+        for row in range(0, batch.num_rows, 1000):
+            rows = batch.slice(row, 1000)
+            parts = rows.column(4).to_pylist()
+            sizes = np.array([len(x) for x in parts], np.int64)
+            prefixes = prefix_hashes(_BYTE_CODES[np.frombuffer(b"".join(parts), np.uint8)])
+            counts = sizes - LENGTH + 1
+            text = np.repeat(np.arange(len(parts)), counts)
+            step = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+            start = (np.cumsum(sizes) - sizes)[text] + step
+            place = (rows.column(2).to_numpy()[text] - step).astype(np.uint64)
+            whole = mixed(range_hashes(prefixes, start, start + LENGTH) + place * np.uint64(0x9E3779B97F4A7C15))
+            taken = [rows.column(k).take(pa.array(text)) for k in (0, 1, 3)]
+            yield pa.RecordBatch.from_arrays([*taken, pa.array(rows.column(1).to_numpy()[text] + step), pa.array(whole.view(np.int64))], ["doc_id", "first", "string", "start", "whole"])
+
+
+def _count_passages(surroundings: DataFrame) -> DataFrame:
+    """Repeated ranges among surroundings of crowded strings, without gathering those of a string."""
+    kind = surroundings.schema["doc_id"].dataType.simpleString()
+    passages = stored(surroundings).select("doc_id", "first", "place", "string", "bytes").mapInArrow(
+        _single_passages, f"doc_id {kind}, first int, string long, start long, whole long"
+    )
+    counts = stored(passages.groupBy("string", "whole").agg(F.count("*").alias("n")).filter("n > 1"))
+    # Passages of one run all overlap, so the first and the last repeated one bound what they cover.
+    found = _with_copies(passages, counts).groupBy("doc_id", "first", "string").agg(F.min("start").alias("start_at"), (F.max("start") + LENGTH).alias("end_at"))
+    return found.select("doc_id", "start_at", "end_at")
+
+
 def _with_copies(runs: DataFrame, wholes: DataFrame) -> DataFrame:
     """The runs that occur twice or more, by the counts in `wholes`.
 
@@ -218,10 +248,17 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
         "doc_id", F.col("first").cast("long").alias("start_at"), (F.col("last") + LENGTH).cast("long").alias("end_at")
     )
     size = F.col("last") - F.col("first") + LENGTH
-    surroundings = documents.join(wholes.filter("varied").select("string", "example.*"), "doc_id").select(
-        "doc_id", "first", "place", "string", size.alias("size"), F.substring(F.col("text").cast("binary"), F.col("first") + 1, size).alias("bytes")
-    )
-    ranges = surroundings.repartition("string").sortWithinPartitions("string").mapInArrow(_sort_surroundings, f"doc_id {kind}, start_at long, end_at long")
+    varied = wholes.filter("varied").select("string", "example.*").withColumn("size", size)
+    crowded = stored(varied.groupBy("string").agg(F.sum("size").alias("bytes")).filter(F.col("bytes") > SORT_BYTES).select("string"))
+
+    def surroundings(runs: DataFrame) -> DataFrame:
+        part = F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("size")).alias("bytes")
+        return documents.join(runs, "doc_id").select("doc_id", "first", "place", "string", "size", part)
+
+    if not crowded.isEmpty():
+        settled = settled.unionByName(_count_passages(surroundings(varied.join(F.broadcast(crowded), "string", "left_semi"))))
+        varied = varied.join(F.broadcast(crowded), "string", "left_anti")
+    ranges = surroundings(varied).repartition("string").sortWithinPartitions("string").mapInArrow(_sort_surroundings, f"doc_id {kind}, start_at long, end_at long")
     return settled.unionByName(ranges)
 
 

@@ -116,6 +116,29 @@ def test_repeated_passages_equal_a_search_over_all_starts(spark, odd_texts, monk
     assert found[6]["n_removed"] == len(data[6]) and found[13]["n_removed"] == 0
 
 
+def test_a_passage_between_many_different_texts_is_found_without_sorting_them_at_once(spark, monkeypatch):
+    search, most = repeated_passages._sort_surroundings, 20_000
+
+    def bounded(batches):
+        held = Counter()
+        for batch in batches:
+            for string, size in zip(batch["string"].to_pylist(), batch["size"].to_pylist(), strict=True):
+                held[string] += size
+            assert max(held.values()) <= most
+            yield from search([batch])
+
+    monkeypatch.setattr(repeated_passages, "SORT_BYTES", most)
+    monkeypatch.setattr(repeated_passages, "_sort_surroundings", bounded)
+    passage = _prose(5, 120)[:450]
+    texts = [_prose(100 + k, 80, "klmnopqrst") + "<" + passage + ">" * (k % 2) + _prose(300 + k, 80, "klmnopqrst") for k in range(100)]
+    found = _by_id(repeated_passages.remove_repeated_passages(_documents(spark, texts)))
+    data = [text.encode() for text in texts]
+    counts = Counter(x[k : k + 400] for x in data for k in range(len(x) - 399))
+    for k, text in enumerate(data):
+        gone = {at for start in range(len(text) - 399) if counts[text[start : start + 400]] > 1 for at in range(start, start + 400)}
+        assert found[k]["n_removed"] == len(gone) >= 451
+
+
 def test_suffix_sort_is_lexicographic_inside_groups():
     pick = np.random.default_rng(5)
     data = pick.integers(0, 2, 600).astype(np.uint8)
