@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from string import ascii_letters, digits
@@ -26,6 +27,10 @@ _PHONE = frozenset(digits + " ().-")
 _ID = frozenset(ascii_letters + digits + "-_/+=")
 _URL_END = frozenset(" \t\n\r\f\v<>\"'`|")
 
+#: What may stand between a cue and its identifier, as in `account_number is: "` or `passport no. `.
+_LEAD = re.compile(r"""(?:[ :=#"'_-]{1,6}(?:numbers?|num|no|nr|id|code|is|was)(?![a-z0-9])\.?){0,4}[ :=#"']{0,6}""", re.IGNORECASE)
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:[ \u00a0-]?[A-Z0-9]{4}){2,7}(?:[ \u00a0-]?[A-Z0-9]{1,3})?(?![A-Z0-9])", re.IGNORECASE | re.ASCII)
+
 Span = tuple[int, int]  # end exclusive
 
 
@@ -110,17 +115,35 @@ def _url(text: str, at: int, free: int) -> tuple[Span | None, int]:
     return ((at, end) if "@" in rest.partition("/")[0] or "?" in rest else None), end
 
 
+def passes_iban_check(number: str) -> bool:
+    """Whether the check digits of an international account number, without spaces, are right."""
+    return int("".join(str(int(x, 36)) for x in number[4:] + number[:4])) % 97 == 1
+
+
+def _iban(text: str, at: int) -> int:
+    """The end of the account number at `at`, in one piece or in groups of four; `at` if there is none."""
+    found = _IBAN.match(text, at)
+    end = found.end() if found else at
+    while end > at:
+        number = re.sub("[ \u00a0-]", "", text[at:end])
+        if 15 <= len(number) <= 34 and passes_iban_check(number):
+            return end
+        end = max(text.rfind(x, at, end) for x in " \u00a0-")  # the last group may be the next word
+    return at
+
+
 def _account(text: str, at: int, free: int) -> tuple[Span | None, int]:
-    """From the end of a cue, skip a colon or equals sign and quotes, and take the identifier there.
+    """From the end of a cue, skip signs and words such as `number` or `is`, and take the identifier there.
 
-    It needs eight characters or more and four digits, so that prose after a cue isn't taken.
+    It needs eight characters or more and four digits, so that prose after a cue isn't taken. Only
+    international account numbers may have spaces; their check digits must be right.
     """
-    begin = at
-    while begin < len(text) and begin < at + 6 and text[begin] in " :=\"'":
-        begin += 1
+    begin = _LEAD.match(text, at).end()
     end = _run(text, begin, _ID)
     found = text[begin:end]
     valid = begin > at and len(found) >= 8 and sum(x in _DIGITS for x in found) >= 4
+    if begin > at and (whole := _iban(text, begin)) > begin:
+        valid, end = True, max(whole, end)
     return ((begin, end) if valid else None), (end if valid else free)
 
 

@@ -177,6 +177,15 @@ def test_personal_data_is_found_and_masked(spark, odd_texts):
     assert [kind for kind, _, _ in spans] == ["email", "ip", "account", "url"]
 
 
+@pytest.mark.parametrize(("text", "found"), [  # all made up
+    ("IBAN DE89 3704 0044 0532 0130 00 at once", "DE89 3704 0044 0532 0130 00"), ("iban: BE68 5390 0754 7034 with", "BE68 5390 0754 7034"),
+    ("account number: 12345678.", "12345678"), ("Passport no. X1234567", "X1234567"), ('"account_number": "12345678"', "12345678"),
+    ("the password is tree-2024-x", "tree-2024-x"), ("IBAN DE88 3704 0044 0532 0130 00", None), ("account notes 12345678", None),
+])
+def test_identifiers_are_found_behind_words_and_in_groups(text, found):
+    assert [text[start:end] for kind, start, end in personal_data.find_spans(text) if kind == "account"] == ([found] if found else [])
+
+
 def test_languages_are_told_apart_on_texts_left_out(spark):
     letters = {"aa": "aeiounrst", "bb": "aekilmopu", "cc": "bcdfgxyzw"}
     texts = [(k, _prose(k, 60, x), lang) for lang, x in letters.items() for k in range(40)]
