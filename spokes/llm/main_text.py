@@ -152,7 +152,7 @@ def _aligned(outline: str, reference: str) -> dict[str, str]:
 
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each page and path: all text there, as a hash, and its length."""
-    schema = pa.schema([("host", pa.string()), ("outline", pa.string()), ("path", pa.string()), ("text", pa.int64()), ("chars", pa.int64()), ("linked", pa.int64())])
+    schema = pa.schema([("host", pa.string()), ("page", pa.int64()), ("outline", pa.string()), ("path", pa.string()), ("text", pa.int64()), ("chars", pa.int64()), ("linked", pa.int64())])
     for batch in batches:
         rows = []
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -163,8 +163,10 @@ def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part[1] += len(text)
                 part[2] += linked
             outline = json.dumps(list(parts))
-            rows += [(host, outline, path, hash_of(texts), chars, linked) for path, (texts, chars, linked) in parts.items() if "/-" not in path]
-        yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True) if rows else [[]] * 6, schema.types, strict=True)], schema=schema)
+            found = [(path, hash_of(texts), chars, linked) for path, (texts, chars, linked) in parts.items() if "/-" not in path]
+            page = hash_of([outline, *(str(text) for _, text, _, _ in found)])
+            rows += [(host, page, outline, *part) for part in found]
+        yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True) if rows else [[]] * 7, schema.types, strict=True)], schema=schema)
 
 
 def hash_of(texts: list[str]) -> int:
@@ -186,8 +188,10 @@ def host_templates(pages: DataFrame) -> DataFrame:
     `pages` has host and html. An outline lists a page's paths. The most frequent outline is the
     host's reference, and all others are aligned with it by simple tree matching. A part is template
     if its text hardly varies between pages or is mostly links; the part with the most text is not.
+    Equal pages count once, and what stands in one container with the most text may be constant.
     """
-    parts = pages.select("host", "html").mapInArrow(_parts, "host string, outline string, path string, text long, chars long, linked long")
+    parts = pages.select("host", "html").mapInArrow(_parts, "host string, page long, outline string, path string, text long, chars long, linked long")
+    parts = parts.groupBy("host", "outline", "path", "text", "page").agg(F.max("chars").alias("chars"), F.max("linked").alias("linked"))
     parts = stored(parts.groupBy("host", "outline", "path", "text").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked")))
     outlines = parts.groupBy("host", "outline", "path").agg(F.sum("n").alias("n")).groupBy("host", "outline").agg(F.max("n").alias("n"))
     references = outlines.groupBy("host").agg(F.max(F.struct("n", "outline")).getField("outline").alias("reference"))
@@ -196,7 +200,9 @@ def host_templates(pages: DataFrame) -> DataFrame:
     same = aligned.groupBy("host", "slot", "text").agg(F.sum("n").alias("n"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked"))
     slots = same.groupBy("host", "slot").agg(F.sum("n").alias("n"), F.max("n").alias("same"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked"))
     largest = slots.groupBy("host").agg(F.max(F.struct("chars", "slot")).getField("slot").alias("largest"))
-    constant = (F.col("n") >= LEAST_PAGES) & (F.col("same") >= CONSTANT * F.col("n"))
+    container = F.regexp_extract("largest", "^(.*/)[^/]*$", 1)
+    inside = F.startswith("slot", container) & ~container.rlike(r"^(/(html|body)[^/]*)*/$")  # a page's body holds more than the article
+    constant = (F.col("n") >= LEAST_PAGES) & (F.col("same") >= CONSTANT * F.col("n")) & ~inside
     template = slots.join(largest, "host").filter("slot != largest").filter(constant | (F.col("linked") > MOST_LINKS * F.col("chars")))
     found = aligned.select("host", "outline", "path", "slot").distinct().join(template.select("host", "slot"), ["host", "slot"])
     return found.groupBy("host", "outline").agg(F.collect_set("path").alias("template"))

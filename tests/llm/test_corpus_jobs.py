@@ -251,6 +251,15 @@ def test_main_text_leaves_out_what_pages_share(spark):
     assert found == {k: f"T{k} & x\n\nSome bold text of this page {k}\n\nEnd {k}" for k in range(9)} | {9: "", 10: ""}
 
 
+@pytest.mark.parametrize("note", ["", "<p>Copy {0}</p>"])  # equal pages, and pages that differ in a line
+def test_copies_of_an_article_keep_its_title_and_lists(spark, note):
+    prose = _prose(6, 50)
+    article = f"<h1>Title</h1><p>{prose}</p><h2>Part</h2><ul><li>One</li></ul>{note}"
+    pages = [(k, "http://h.example/", f"<body><div>Our paper</div><article>{article.format(k)}</article></body>") for k in range(20)]
+    found = {r["page_id"]: r["text"] for r in main_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all("\n\n".join(["Title", prose, "Part", "One"]) in text for text in found.values())
+
+
 def test_pipeline_drops_copies_and_packs_the_rest(spark, odd_texts):
     import corpus_pipeline
 
