@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokes.llm import (
     decontamination,
+    fingerprints,
     language,
     main_text,
     near_duplicates,
@@ -17,6 +18,7 @@ from spokes.llm import (
     quality,
     repeated_passages,
     sharding,
+    source_divergence,
     url_reputation,
 )
 
@@ -90,3 +92,13 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents as pieces in training sequences of at most 2048 tokens."""
     return packing.pack_documents(_table(spark, source_dir, "documents"), tokenizer_file())
+
+
+def linked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's fingerprint and the component of documents whose fingerprints are close."""
+    return fingerprints.linked_fingerprints(_table(spark, source_dir, "documents"))
+
+
+def source_word_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that set each apart."""
+    return source_divergence.source_divergence(_table(spark, source_dir, "documents"))
