@@ -38,9 +38,21 @@ def _mask(segment: int, first: int = 0, last: int | None = None) -> int:
 CHAINS = np.array([np.cumsum([_mask(start + k) for k in range(len(SEGMENTS))], dtype=np.uint64) for start in range(len(SEGMENTS))])
 #: Differences that a chain of one, two and more segments may hold: its share of DISTANCE.
 BUDGETS = [DISTANCE * (k + 1) // len(SEGMENTS) for k in range(len(SEGMENTS))]
-#: For each segment, two masks: the segment with either half of the next one. A chain of two may hold
-#: one difference, which stands in the first segment never and in one half of the second at most.
-BUCKETS = [_mask(k) | half for k in range(len(SEGMENTS)) for half in (_mask(k + 1, last=6), _mask(k + 1, first=6))]
+
+
+def _bucket_masks(start: int) -> list[int]:
+    """Masks of which one covers no difference, if the chains from a segment keep within their budgets.
+
+    The first segment then holds no difference, the second one at most, and both followers two at
+    most. So either the second segment has none, or half of it and half of the third have none.
+    """
+    second, third = ((_mask(start + k, last=6), _mask(start + k, first=6)) for k in (1, 2))
+    halves = [second, *((one, other) for one in second for other in third)]
+    return [_mask(start) | one | other for one, other in halves]
+
+
+#: Fingerprints that are linked agree in all bits of one of these masks. Each segment has five.
+BUCKETS = [mask for start in range(len(SEGMENTS)) for mask in _bucket_masks(start)]
 
 
 def _pieces(text: bytes) -> Iterator[list[bytes]]:
@@ -132,7 +144,7 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def pairs(rows: pa.Table, runs: np.ndarray) -> pa.RecordBatch:
         roots = rows["root"].combine_chunks().dictionary_encode().indices.to_numpy()
-        one, other = linking_pairs(runs, rows["bucket"].to_numpy() // 2, rows["bits"].to_numpy().view(np.uint64), roots)
+        one, other = linking_pairs(runs, rows["bucket"].to_numpy() // (len(BUCKETS) // len(SEGMENTS)), rows["bits"].to_numpy().view(np.uint64), roots)
         node = rows["node"].combine_chunks()
         return pa.RecordBatch.from_arrays([node.take(pa.array(one)), node.take(pa.array(other))], ["node", "hub"])
 
@@ -159,9 +171,9 @@ def linked_fingerprints(documents: DataFrame) -> DataFrame:
 
     Documents with one fingerprint count as one. Going round the ring of segments, the differences
     of two linked fingerprints must start somewhere with chains that all keep within their share. So
-    only fingerprints that share a segment and half of the next one can be linked. In each such
-    bucket all are compared with one of them first. Buckets that then still hold several components
-    are compared in full, crowded ones in cells of two parts each.
+    they share a segment and two halves of those that follow, about 26 bits. In each such bucket all
+    are compared with one of them first. Buckets that then still hold several components are compared
+    in full, crowded ones in cells of two parts each.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     known = stored(document_fingerprints(documents))

@@ -77,7 +77,7 @@ def test_any_close_pair_shares_a_bucket_that_accepts_it():
         other = one
         for bit in pick.sample(range(64), DISTANCE):
             other ^= 1 << bit
-        shared = [k // 2 for k, mask in enumerate(fingerprints.BUCKETS) if one & mask == other & mask]
+        shared = [k // 5 for k, mask in enumerate(fingerprints.BUCKETS) if one & mask == other & mask]
         pairs = [np.full(len(shared), x, np.uint64) for x in (one, other)]
         assert len(fingerprints._within_budget(*pairs, np.array(shared, np.int64)))
 
