@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from spokes import schemas
 from spokes.operators.ordering import first_rows
 from spokes.operators.versions import merge_deliveries
-from spokes.plans import insights, propensity, quality, reports
+from spokes.plans import docks, history, insights, journeys, propensity, quality, refresh, reports
 from spokes.plans import riders as rider_plans
 from spokes.plans.calendar import CALENDAR_END, CALENDAR_START, Calendar, build_calendar
 from spokes.plans.enrich import enrich_payments, enrich_trips
 from spokes.plans.typed import DEFAULT_AS_OF, build_trips, type_payments, type_riders, type_stations
 from spokes.plans.warehouse import (
     build_warehouse_with_quarantine,
+    BRONZE,
     GOLD,
     QUARANTINE,
     Warehouse,
@@ -32,10 +33,14 @@ from spokes.plans.warehouse import (
     publish_trips_by_month as publish_by_month,
     run_report_suite,
 )
+from spokes.sources.changes import apply_deliveries
 from spokes.sources.exports import RawExports
 
 Date = dt.date | str
 
+# Four weeks before the export period ends, so that a forecast can be compared with what came.
+FIRST_FORECAST_DAY = dt.date(2022, 6, 3)
+
 
 class Sources:
     """Lazily typed views of one export folder, shared by the jobs below."""
@@ -425,29 +430,53 @@ def negative_duration_trips(spark: SparkSession, source_dir: str, as_of: Date =
 def merge_late_trips(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge late and corrected trip records into the stored trip table, latest delivery winning.
 
-    The trip export is landed as the stored raw trip table, the deliveries
-    are merged into that stored copy by ``trip_id``, and the result is
-    published as the merged trip table. Merging the same deliveries again
-    changes nothing.
+    The trip export is landed as the stored raw trip table, and the deliveries
+    are written beside it as changes. Merging them again changes nothing.
     """
     ex = RawExports(spark, source_dir)
     wh = Warehouse(spark, warehouse_dir)
-    stored = land_bronze(wh, ex, "trips")
-    merged = merge_deliveries(stored, ex.late_trips(), "trip_id", schemas.DELIVERED_AT)
-    return wh.publish_and_read(merged, GOLD, "trips_merged")
+    land_bronze(wh, ex, "trips")
+    return apply_deliveries(spark, wh.table_dir(BRONZE, "trips"), ex.late_trips(), "trip_id", schemas.DELIVERED_AT)
 
 
 def upsert_rider_updates(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Apply full-image rider updates to the stored rider table, newest update winning.
 
-    The rider export is landed as the stored raw rider table and the updates
-    are merged into it by ``rider_id``; riders new in the updates are added.
+    The rider export is landed as the stored raw rider table and the updates are
+    written beside it as changes; riders new in the updates are added.
     """
     ex = RawExports(spark, source_dir)
     wh = Warehouse(spark, warehouse_dir)
-    stored = land_bronze(wh, ex, "riders")
-    merged = merge_deliveries(stored, ex.rider_updates(), "rider_id", schemas.UPDATED_AT)
-    return wh.publish_and_read(merged, GOLD, "riders_upserted")
+    land_bronze(wh, ex, "riders")
+    return apply_deliveries(spark, wh.table_dir(BRONZE, "riders"), ex.rider_updates(), "rider_id", schemas.UPDATED_AT)
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                      as_of: Date = DEFAULT_AS_OF, build: bool = True) -> DataFrame:
+    """Bring the stored riders and trips up to date with both change feeds; returns the trips.
+
+    The warehouse is built from the exports first. With ``build=False`` the
+    feeds are applied to the tables as earlier runs left them.
+    """
+    ex = RawExports(spark, source_dir)
+    if build:
+        build_warehouse_tables(spark, ex, warehouse_dir, as_of)
+    return refresh.refresh_warehouse(Warehouse(spark, warehouse_dir), ex.late_trips(), ex.rider_updates(), as_of)
+
+
+def rider_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store every state of each rider account with the time it held, and return the table."""
+    ex = RawExports(spark, source_dir)
+    wh = Warehouse(spark, warehouse_dir)
+    history.start_history(wh, ex.riders())
+    history.extend_history(wh, ex.rider_updates())
+    return history.read_history(wh)
+
+
+def trips_with_rider_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each trip with the membership and age its rider had when it started."""
+    ex = RawExports(spark, source_dir)
+    return history.trips_with_rider_state(ex.trips(), history.rider_states(ex.riders(), ex.rider_updates()))
 
 
 def late_delivery_lag(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -464,6 +493,32 @@ def ride_time_by_weekday_merged(spark: SparkSession, source_dir: str, as_of: Dat
     return reports.ride_time_by_weekday(enrich_trips(trips, s.calendar))
 
 
+# ------------------------------------------------------------ journeys and docks
+
+
+def rider_journeys(spark: SparkSession, source_dir: str, gap_minutes: int = journeys.GAP_MINUTES) -> DataFrame:
+    """Rides in close succession joined into journeys, with their true origin and destination."""
+    ex = RawExports(spark, source_dir)
+    return journeys.rider_journeys(ex.trips(), ex.riders(), gap_minutes)
+
+
+def trip_distances(spark: SparkSession, source_dir: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    """How far apart the docks of each trip lie, and how fast it was."""
+    s = Sources(spark, source_dir, as_of)
+    return docks.trip_distances(s.trips(), s.stations())
+
+
+def publish_open_trips(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish the trips without personal data, in monthly folders, and return the stored table."""
+    ex = RawExports(spark, source_dir)
+    return docks.publish_open_trips(Warehouse(spark, warehouse_dir), docks.open_trips(ex.trips(), ex.riders(), ex.stations()))
+
+
+def forecast_station_demand(spark: SparkSession, source_dir: str, first_day: Date = FIRST_FORECAST_DAY) -> DataFrame:
+    """Expected departures per dock and day over the four weeks from ``first_day`` on."""
+    return docks.forecast_departures(Sources(spark, source_dir).trips(), first_day)
+
+
 # ------------------------------------------------------------ operational views
 
 

@@ -72,22 +72,20 @@ def publish(
     return path
 
 
+def child_folders(spark: SparkSession, folder: str, marker: str) -> list[str]:
+    """Paths of the folders in ``folder`` that hold a file named ``marker``, in order of name."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    return [f"{folder.rstrip('/')}/{name}" for name in names if fs.exists(path(path(p, name), marker))]
+
+
 def current_generation(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the newest complete generation, or None when nothing is published."""
-    fs, p = _fs(spark, table_dir)
-    if not fs.exists(p):
-        return None
-    names = sorted(
-        (s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()),
-        reverse=True,
-    )
-    jvm = spark.sparkContext._jvm
-    for name in names:
-        if not name.startswith(GENERATION_PREFIX):
-            continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(p, f"{name}/{SUCCESS_MARKER}")):
-            return f"{table_dir.rstrip('/')}/{name}"
-    return None
+    done = child_folders(spark, table_dir, SUCCESS_MARKER)
+    return next((path for path in reversed(done) if path.rsplit("/", 1)[1].startswith(GENERATION_PREFIX)), None)
 
 
 def read_current(
@@ -106,18 +104,25 @@ def read_current(
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
     """Bind a catalog name to stored files, taking their schema; repeatable.
 
-    An existing binding is replaced only if it is an external table or a
-    view. A managed table of the same name is refused, so its data is never
-    dropped.
+    A table that has the same columns already is pointed to the new files in
+    one step, so readers always find the name. An existing binding is
+    replaced only if it is an external table or a view. A managed table of
+    the same name is refused, so its data is never dropped.
     """
     quoted = f"`{name}`"
     if spark.catalog.tableExists(name):
         table = spark.catalog.getTable(name)
-        if (table.tableType or "").upper() not in ("EXTERNAL", "VIEW", "TEMPORARY"):
+        kind = (table.tableType or "").upper()
+        if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
             raise ValueError(f"{name} is a {table.tableType} table; not replacing it")
+        if kind == "EXTERNAL" and _same_files(spark, name, path, fmt):
+            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return
         if table.isTemporary:
             spark.catalog.dropTempView(name)
-        elif (table.tableType or "").upper() == "VIEW":
+        elif kind == "VIEW":
             spark.sql(f"DROP VIEW {quoted}")
         else:
             spark.sql(f"DROP TABLE {quoted}")
@@ -125,6 +130,15 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     spark.catalog.refreshTable(name)
 
 
+def _same_files(spark: SparkSession, name: str, path: str, fmt: str) -> bool:
+    """Whether files have the format and columns of a registered table without partitions."""
+    detail = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED `{name}`").collect()}
+    unpartitioned = not any(column.isPartition for column in spark.catalog.listColumns(name))
+    columns = [(field.name, field.dataType) for field in spark.read.format(fmt).load(path).schema]
+    known = [(field.name, field.dataType) for field in spark.table(name).schema]
+    return unpartitioned and detail.get("Provider", "").lower() == fmt.lower() and columns == known
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Scan a registered table by name; rows stay distributed."""
     return spark.table(name)

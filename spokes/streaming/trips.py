@@ -32,6 +32,7 @@ from spokes.functions.numeric import total
 from spokes.functions.temporal import duration_minutes, utc_date
 from spokes.operators.versions import merge_deliveries
 from spokes.plans.typed import DEFAULT_AS_OF, build_trips, type_trip_times
+from spokes.sources.changes import apply_deliveries, read_changed
 from spokes.sources.storage import current_generation, publish, scratch_root
 
 
@@ -130,23 +131,27 @@ def start_late_trip_merge(
     """Merge each batch of late-trip deliveries into the stored trip table.
 
     ``base`` is the trip table before any delivery (the raw export); it is
-    used only until the first merged generation is published. Each batch
-    reads the newest stored generation and publishes a new one, never
-    rewriting the files it reads.
+    published if nothing is stored yet. Each batch then writes only the trips
+    that it changes. Read the table with :func:`read_merged_table`, and fold the
+    changes into it now and then with :func:`spokes.sources.changes.compact`.
     """
     stream = read_stream(spark, source, schemas.RAW_LATE_TRIPS, max_files_per_trigger=max_files_per_trigger)
+    if current_generation(spark, table_dir) is None:
+        publish(base, table_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        stored = current_generation(session, table_dir)
-        current = session.read.schema(schemas.RAW_LATE_TRIPS).parquet(stored) if stored else base
-        publish(merge_deliveries(current, batch, "trip_id", schemas.DELIVERED_AT), table_dir)
+        apply_deliveries(batch.sparkSession, table_dir, batch, "trip_id", schemas.DELIVERED_AT)
 
     location = _checkpoint(spark, checkpoint_dir, "late_trip_merge")
     writer = stream.writeStream.option("checkpointLocation", location).foreachBatch(merge_batch)
     return _trigger(writer, available_now, interval).start()
 
 
+def read_merged_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored trip table as the merged deliveries leave it."""
+    return read_changed(spark, table_dir, "trip_id", schemas.RAW_LATE_TRIPS)
+
+
 def start_late_trip_log(
     spark: SparkSession,
     source: str,
