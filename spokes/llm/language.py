@@ -257,13 +257,16 @@ def learn_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) ->
     return models.calibrated(list(held_out["text"]), list(held_out["lang"]))
 
 
-def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
+def identify_languages(documents: DataFrame, models: LanguageModels | None) -> DataFrame:
     """The language of every whole text: doc_id, lang_pred, score (0 to 1) and accepted.
 
     The language whose model needs the fewest bits for each character wins. A text that is null or
     has no letter gives `und`, score 0, and is not accepted. Nor is a text that fits its best
-    language much worse than texts of that language do. Other columns are ignored.
+    language much worse than texts of that language do. Without models every text gives `und`. Other
+    columns are ignored.
     """
+    if models is None:
+        return documents.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
     kind = documents.schema["doc_id"].dataType.simpleString()
     sent = documents.sparkSession.sparkContext.broadcast(models)
 

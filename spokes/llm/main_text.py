@@ -36,30 +36,51 @@ OTHER_NAMES = frozenset(
     "cookie cookies consent notice popup modal newsletter subscribe share social related comment comments reply replies search login form".split()
 )
 
+#: Words that only say where such an element stands.
+PLACES = frozenset("main site page top bottom left right global primary secondary".split())
+#: A form with more than this share of a page's text is wrapped around the whole page.
+WRAPPED = 0.5
+
 _CLOSED_BY_BLOCK = frozenset(("p", "h1", "h2", "h3", "h4", "h5", "h6"))
 _CLOSES_ITSELF = {"li": "li", "td": "td", "th": "td", "tr": "tr", "dt": "dd", "dd": "dd"}
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""",
+    # possessive repeats, which end at the next "<": a tag that never closes is passed over once
+    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title|button)\b[^<>]*+>.*?(?:</\1\s*+>|\Z)"""
+    r"""|<(/?)([a-zA-Z][^\s/<>]*+)((?:"[^"]*+"|'[^']*+'|[^'"<>])*+)>|<[!?][^<>]*+>""",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?until)|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=<>"'/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s<>]++))?""")
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_FORM = re.compile(r"/-form(?=[./]|$)")
 
 Block = tuple[str, str, int]  # path, text, characters in links
 
 
-def _label(tag: str, attributes: str) -> str:
-    """The element's tag, with its names, and a `-` in front if these rule out an article."""
-    names = sorted({word for found in _NAMES.findall(attributes) for word in re.findall(r"[a-z]+", found.lower())}) if "=" in attributes else []
-    other = tag in OTHER_ELEMENTS or (tag not in ("html", "body", "article", "main") and not OTHER_NAMES.isdisjoint(names))
-    return ("-" if other or (attributes and _HIDDEN.search(attributes)) else "") + ".".join([tag, *names[:3]])
+def _names_other(name: str) -> bool:
+    """Whether a whole class, id or role is made of words for parts other than the article."""
+    words = set(re.findall(r"[a-z]+", name))
+    return not words.isdisjoint(OTHER_NAMES) and words <= OTHER_NAMES | PLACES
+
+
+def _label(tag: str, attributes: str, in_article: bool) -> str:
+    """The element's tag, with its names, and a `-` in front if these rule out an article.
+
+    A header inside an article holds its title, so the tag alone doesn't rule it out there.
+    """
+    found = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
+    names = " ".join(found.get(name, "") for name in ("class", "id", "role")).lower().split()
+    hidden = found.get("hidden", "until-found").lower() != "until-found" or _NO_DISPLAY.search(found.get("style", ""))
+    other = tag in OTHER_ELEMENTS and not (tag == "header" and in_article)
+    other = other or (tag not in ("html", "body", "article", "main") and any(map(_names_other, names)))
+    words = sorted({word for name in names for word in re.findall(r"[a-z]+", name)})
+    return ("-" if other or hidden else "") + ".".join([tag, *words[:3]])
 
 
 def page_blocks(html: str | None) -> list[Block]:
     """A page's blocks of text in order, each with the path of its elements below the root.
 
     Elements alike under one parent share a path, so a list of paragraphs is one part of the page.
+    A form around most of the text is an element like any other.
     Character references are decoded and white space is reduced to single spaces.
     """
     blocks: list[Block] = []
@@ -106,10 +127,13 @@ def page_blocks(html: str | None) -> list[Block]:
         if stack and tag in _CLOSES_ITSELF and _CLOSES_ITSELF.get(stack[-1][0]) == _CLOSES_ITSELF[tag]:
             stack.pop()
         if tag != "hr":
-            stack.append((tag, (stack[-1][1] if stack else "") + "/" + _label(tag, token[4])))
+            stack.append((tag, (stack[-1][1] if stack else "") + "/" + _label(tag, token[4], any(name == "article" for name, _ in stack))))
     if html and done < len(html):
         add(html[done:])
     finish()
+    wrapped = sum(len(text) for path, text, _ in blocks if _FORM.search(path))
+    if wrapped > WRAPPED * sum(len(text) for _, text, _ in blocks):
+        return [(_FORM.sub("/form", path), text, linked) for path, text, linked in blocks]
     return blocks
 
 

@@ -71,23 +71,23 @@ def text_measures(documents: DataFrame) -> DataFrame:
     first, second, third = (F.slice("hashes", k, runs) for k in (1, 2, 3))
     pairs = F.zip_with(first, second, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
     windows = words.select(
-        "*", F.length(F.bin(F.size("hashes"))).alias("bits"),
+        "*",
         F.zip_with(pairs, third, lambda pair, c: F.xxhash64(pair.a, pair.b, c)).alias("windows"),
     ).drop("hashes")
-    # a window's hash above its place: sorted, equal windows are neighbours
-    keyed = F.expr("sort_array(transform(windows, (x, i) -> shiftleft(x, bits) | i))")
+    # sorted by hash and place, equal windows are neighbours
+    keyed = F.expr("sort_array(transform(windows, (x, i) -> struct(x as hash, i as place)))")
     keyed = windows.select("*", keyed.alias("keyed")).drop("windows")
     equal = F.expr("""filter(
         zip_with(slice(keyed, 1, greatest(size(keyed) - 1, 0)), slice(keyed, 2, greatest(size(keyed) - 1, 0)), (x, y) -> struct(x, y)),
-        pair -> shiftrightunsigned(pair.x, bits) = shiftrightunsigned(pair.y, bits))""")
+        pair -> pair.x.hash = pair.y.hash)""")
     found = keyed.select("*", equal.alias("equal")).drop("keyed")
     places = F.expr("""array_sort(array_distinct(concat(
-        transform(equal, pair -> pair.x & (shiftleft(1L, bits) - 1)), transform(equal, pair -> pair.y & (shiftleft(1L, bits) - 1)))))""")
+        transform(equal, pair -> cast(pair.x.place as long)), transform(equal, pair -> cast(pair.y.place as long)))))""")
     covered = F.aggregate(
         places, F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
         lambda state, at: F.struct((state.n + at + 3 - F.greatest(at, state.end)).alias("n"), (at + 3).alias("end")), lambda state: state.n,
     )
-    return found.select("*", covered.alias("n_repeat_words")).drop("equal", "bits")
+    return found.select("*", covered.alias("n_repeat_words")).drop("equal")
 
 
 @dataclass(frozen=True)

@@ -59,9 +59,11 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of each document: doc_id, held_out, lang_pred, score and accepted.
 
     The models learn from three quarters of the labelled documents; held_out marks the others.
+    Without any labelled document all languages are unknown.
     """
     documents = _table(spark, source_dir, "documents")
-    models = language.learn_languages(documents.filter(~language.is_held_out(F.col("doc_id"))))
+    labelled = documents.filter("text is not null and lang is not null").filter(~language.is_held_out(F.col("doc_id")))
+    models = None if labelled.isEmpty() else language.learn_languages(labelled)
     found = language.identify_languages(documents, models)
     return found.select("doc_id", language.is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "accepted")
 
