@@ -19,14 +19,14 @@ OPEN_TRIPS = "open_trips"
 #: Days that a forecast covers, and days of departures that it learns a dock's level and week from.
 FORECAST_DAYS, LEVEL_DAYS, WEEK_DAYS = 28, 28, 84
 #: Departures on a weekday that a dock needs before its own week counts as much as that of all docks.
-WEEK_PRIOR = 40.0
+WEEK_PRIOR = 200.0
 
 
 def great_circle_km(lat: str, long: str, other_lat: str, other_long: str) -> Column:
     """Distance of two points in degrees on a sphere with the Earth's radius, the same both ways."""
     half = [F.pow(F.sin(F.radians(F.abs(F.col(a) - F.col(b))) / 2), 2) for a, b in ((lat, other_lat), (long, other_long))]
     chord = half[0] + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * half[1]
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(chord > 1, 1.0).otherwise(chord)))
 
 
 def dock_positions(stations: DataFrame) -> DataFrame:
@@ -97,7 +97,8 @@ def forecast_departures(trips: DataFrame, first_day: dt.date | str) -> DataFrame
     """Expected departures of each dock on each of the 28 days from ``first_day`` on.
 
     Only trips started before that day count. A dock's level is its mean over the
-    last four weeks. Its week is the share of each weekday in the departures of
+    last four weeks, times the change of all docks between the halves of these
+    weeks: half of what that trend would give. Its week is the share of each weekday in the departures of
     the last twelve weeks, drawn towards the week of all docks where it has few.
     """
     first = as_date(first_day)
@@ -111,10 +112,13 @@ def forecast_departures(trips: DataFrame, first_day: dt.date | str) -> DataFrame
     # seven rows at most
     shares = {row["weekday"]: row["all"] for row in week.collect()}
     whole = sum(shares.values()) or 1
+    half = LEVEL_DAYS // 2
+    trend = past.filter(age <= LEVEL_DAYS).agg(F.count_if(age <= half).alias("late"), F.count_if(age > half).alias("early")).first()
+    change = (trend["late"] + half) / (trend["early"] + half)
     days = [first + dt.timedelta(days=k) for k in range(FORECAST_DAYS)]
     ahead = F.explode(F.array(*[F.struct(F.lit(day).alias("day"), F.lit(day.weekday()).alias("weekday"), F.lit(shares.get(day.weekday(), 0) / whole if shares else 1 / 7).alias("share")) for day in days]))
     rows = levels.select("*", ahead.alias("ahead")).select("station_id", "level", "total", "ahead.*")
     own = counts.filter("weekday is not null").select("station_id", "weekday", "n")
     prior = 7 * WEEK_PRIOR
     share = (F.coalesce("n", F.lit(0)) + prior * F.col("share")) / (F.coalesce("total", F.lit(0)) + prior)
-    return rows.join(own, ["station_id", "weekday"], "left").select("station_id", "day", (F.col("level") * 7 * share).alias("predicted_departures"))
+    return rows.join(own, ["station_id", "weekday"], "left").select("station_id", "day", (F.col("level") * change * 7 * share).alias("predicted_departures"))

@@ -19,8 +19,6 @@ from spokes.operators.columns import name_columns
 
 
 LINE = "_line"
-# Exports whose text fields may hold line breaks.
-MULTI_LINE_EXPORTS = ("riders_raw", "stations_raw")
 
 
 def _as_text(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -40,7 +38,7 @@ def read_raw_csv(spark: SparkSession, path: str, names: Sequence[str], sep: str
     task, so large exports should arrive as many files.
     """
     df = _scan_csv(spark, path, names, sep, multi_line)
-    outside_quotes = F.regexp_replace(LINE, '"([^"]|"")*"', "")
+    outside_quotes = F.regexp_replace(LINE, '"[^"]*"', "")
     surplus = F.regexp_count(outside_quotes, F.lit(re.escape(sep))) >= len(names)
     first = F.when(surplus, F.raise_error(F.concat(F.lit("surplus fields: "), F.col(LINE)))).otherwise(F.col(names[0]))
     return df.select(first.alias(names[0]), *names[1:])
@@ -87,7 +85,9 @@ class RawExports:
     """The raw exports in one folder, read lazily as text tables.
 
     With ``fmt="csv"`` the four main exports are headerless comma-separated
-    files, and lines of the wrong width are left to :meth:`rejected`.
+    files, and lines of the wrong width are left to :meth:`rejected`. Quoted
+    fields may hold line breaks, so each file is read by one task: large exports
+    should arrive as many files.
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
@@ -104,7 +104,7 @@ class RawExports:
         return _as_text(read_path(self.spark, self.path(export), self.fmt), names)
 
     def _split(self, export: str, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        return split_raw_csv(self.spark, self.path(export), names, multi_line=export in MULTI_LINE_EXPORTS)
+        return split_raw_csv(self.spark, self.path(export), names)
 
     def rejected(self, kind: str) -> DataFrame:
         """Lines of a comma-separated export that have too few or too many fields."""

@@ -53,6 +53,24 @@ def test_surplus_fields_raise_or_are_set_aside(spark, scratch, line):
     assert _rows(lines) == sorted([(line,), ("s3,Short,41.7",)], key=repr)
 
 
+def test_a_very_long_quoted_field_is_read(spark, scratch):
+    folder = Path(scratch) / "wide"
+    folder.mkdir()
+    name = 'Dock ""North"", ' * 20_000
+    (folder / "part.csv").write_text(f's1,"{name}",41.9\n')
+    assert _rows(read_raw_csv(spark, str(folder), schemas.STATION_COLUMNS)) == [("s1", name.replace('""', '"'), "41.9", None)]
+
+
+def test_a_line_break_in_a_trip_or_payment_is_part_of_its_field(spark, scratch):
+    # made-up records
+    (Path(scratch) / "trips_raw.csv").write_text('t1,"docked\nbike",2021-06-01 08:00:00,,A,B,1\nt2,x,,,,,2\n')
+    (Path(scratch) / "payments_raw.csv").write_text('p1,2021-06-01,"9\n.00",1\n')
+    exports = RawExports(spark, scratch, "csv")
+    assert _rows(exports.trips()) == [("t1", "docked\nbike", "2021-06-01 08:00:00", None, "A", "B", "1"), ("t2", "x", None, None, None, None, "2")]
+    assert _rows(exports.payments()) == [("p1", "2021-06-01", "9\n.00", "1")]
+    assert exports.rejected("trips").isEmpty() and exports.rejected("payments").isEmpty()
+
+
 def test_warehouse_from_csv_equals_the_one_from_parquet(spark, odd, scratch):
     exports = RawExports(spark, odd)
     for kind, (export, _) in schemas.RAW_EXPORTS.items():
