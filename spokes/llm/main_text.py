@@ -20,6 +20,10 @@ from spokes.llm.url_reputation import host_of
 CONSTANT = 0.8
 #: and if the host has this many pages.
 LEAST_PAGES = 5
+#: Bytes of templates that are sent to every task. If there are more, pages are joined with them in parts,
+SENT_BYTES = 16 << 20
+#: and each host's pages are dealt into so many.
+HOST_PARTS = 64
 #: Links may be at most this share of a part's text.
 MOST_LINKS = 0.5
 
@@ -232,6 +236,17 @@ def host_templates(pages: DataFrame) -> DataFrame:
     return found.groupBy("host", "outline").agg(F.collect_set("path").alias("template"))
 
 
+def _with_templates(parsed: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add each page's template, without gathering the pages of a large host in one task."""
+    sizes = templates.agg(F.sum(F.octet_length("outline") + F.octet_length(F.array_join("template", ""))))
+    keys = ["host", "outline"]
+    if (sizes.first()[0] or 0) <= SENT_BYTES:
+        return parsed.join(F.broadcast(templates), keys, "left")
+    parts = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    dealt = parsed.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
+    return dealt.join(parts, [*keys, "part"], "left")
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """The article on every page: page_id, url, text and n_chars.
 
@@ -253,7 +268,7 @@ def main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(outlines, pa.string()), pa.array(kept, block)], ["page_id", "url", "host", "outline", "blocks"])
 
     parsed = pages.mapInArrow(read, f"page_id {kind}, url string, host string, outline string, blocks array<struct<path:string, text:string>>")
-    joined = parsed.join(templates, ["host", "outline"], "left")
+    joined = _with_templates(parsed, templates)
     content = F.filter("blocks", lambda block: F.col("template").isNull() | ~F.array_contains("template", block.path))
     text = F.array_join(F.transform(content, lambda block: block.text), "\n\n")
     return joined.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokes.llm import language, quality
+from spokes.llm import main_text as main_text_module
 from spokes.llm.main_text import main_text, page_blocks
 
 ARTICLE = "<p>" + "The ferry leaves at noon. " * 20 + "</p>"
@@ -44,7 +45,9 @@ def test_tags_that_never_close_take_no_time(html):
     assert time.perf_counter() - began < 2
 
 
-def test_wrapped_articles_survive_the_templates_of_their_host(spark):
+@pytest.mark.parametrize("sent_bytes", [main_text_module.SENT_BYTES, -1])
+def test_wrapped_articles_survive_the_templates_of_their_host(spark, monkeypatch, sent_bytes):
+    monkeypatch.setattr(main_text_module, "SENT_BYTES", sent_bytes)
     pages = [(k, f"http://a.example/{k}", f'<form class="overflow-hidden"><nav>menu</nav><p>{"word " * 40}{k}</p></form>') for k in range(12)]
     got = main_text(spark.createDataFrame([*pages, (12, None, None)], "page_id long, url string, html string")).orderBy("page_id").collect()
     assert [row["text"] for row in got] == [f"{'word ' * 40}{k}" for k in range(12)] + [""]
