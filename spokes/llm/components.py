@@ -12,20 +12,21 @@ def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach: node and root.
 
     `links` has two columns of ids, in any order. Each turn hangs the neighbours of a node under the
-    smallest of them, first the larger ones and then the smaller ones, until all links of a
-    component end in one node. Turns grow with the logarithm of its size. Only minima are gathered
-    by node, so a node with very many links is no burden to a single task.
+    smallest of them, first the larger ones and then the smaller ones, until every node hangs under
+    one other that is free itself. Turns grow with the logarithm of a component's size. Only minima
+    and counts are gathered by node, so a node with very many links is no burden to a single task.
     """
     one, other = (F.col(name) for name in links.columns)
     edges = stored(links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root")).filter("node != root").distinct())
     while True:
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = both.groupBy("node").agg(F.min("root").alias("least")).withColumn("least", F.least("node", "least"))
-        larger = both.filter("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
-        larger = larger.filter("node != root").distinct()
+        nodes = stored(
+            both.groupBy("node").agg(F.min("root").alias("least"), F.count_if(F.expr("root < node")).alias("below"), F.count("*").alias("n"))
+        )
+        if nodes.filter("below > 0 and n > 1").isEmpty():
+            return edges
+        least = nodes.select(F.col("node").alias("root"), F.least("node", "least").alias("least"))
+        larger = edges.join(least, "root").select("node", F.col("least").alias("root"))
         least = larger.groupBy("node").agg(F.min("root").alias("least"))
         smaller = larger.join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
-        found = stored(smaller.unionByName(least.withColumnRenamed("least", "root")).filter("node != root").distinct())
-        if found.exceptAll(edges).isEmpty() and edges.exceptAll(found).isEmpty():
-            return found
-        edges = found
+        edges = stored(smaller.unionByName(least.withColumnRenamed("least", "root")).filter("node != root").distinct())
