@@ -69,8 +69,9 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether each page may stay, by rules for addresses and by the reputation of its host."""
-    return url_reputation.judge_urls(_table(spark, source_dir, "pages"), _table(spark, source_dir, "labels"))
+    """Whether each page may stay, by rules for addresses and by how well its host's pages read."""
+    pages = _table(spark, source_dir, "pages")
+    return url_reputation.judge_urls(pages, url_reputation.page_outcomes(pages))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

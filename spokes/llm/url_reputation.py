@@ -8,6 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokes.llm.quality import judge_quality
 from spokes.llm.scratch import stored
 
 #: Verdict and address of each rule. It holds for the host, its subdomains and paths that start so.
@@ -22,6 +23,11 @@ RULES = (
 LEAST_GOOD = 0.5
 CONFIDENCE_Z = 1.645
 
+#: Names under which countries register domains, so `co.uk` is a suffix as `com` is.
+COUNTRY_SECTIONS = ("ac", "co", "com", "edu", "gov", "net", "org")
+#: Pages with fewer words than this say nothing about their host.
+LEAST_WORDS = 50
+
 _LEVELS = ("suffix", "domain", "host")
 
 
@@ -36,6 +42,16 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def suffix_of(host: Column) -> Column:
+    """The part of a host under which domains are registered: its last name, or two as in `co.uk`."""
+    return F.regexp_extract(host, rf"(?:^|\.)((?:{'|'.join(COUNTRY_SECTIONS)})\.[a-z]{{2}}|[^.]*)$", 1)
+
+
+def domain_of(host: Column) -> Column:
+    """The registered domain of a host: one name and the suffix."""
+    return F.when(suffix_of(host).contains("."), F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+
+
 def _first_fit(host: Column, path: Column, rules: Sequence[tuple[str, str]], part: int) -> Column:
     out = F.lit(None).cast("string")
     for rule in sorted(rules, key=lambda rule: len(rule[1])):
@@ -73,7 +89,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     upper bound of a host's share.
     """
     hosts = outcomes.groupBy("host").agg(F.count("good").alias("n"), F.count_if("good").alias("good"))
-    hosts = hosts.withColumns({"suffix": F.substring_index("host", ".", -1), "domain": F.substring_index("host", ".", -2)})
+    hosts = hosts.withColumns({"suffix": suffix_of(F.col("host")), "domain": domain_of(F.col("host"))})
     hosts = stored(hosts)
     total = hosts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     means: DataFrame | None = None
@@ -93,21 +109,32 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     return groups.select("host", "n", share.alias("good_share"), F.least(high, F.lit(1.0)).alias("good_share_high"))
 
 
-def judge_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
+def page_outcomes(pages: DataFrame) -> DataFrame:
+    """Whether the text of each page reads like good prose: page_id and good.
+
+    The whole text between the tags is judged, as documents are. good is null for a page of few
+    words, such as one with an empty or null html.
+    """
+    text = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*+>|<!--.*?-->|<[a-z/!?][^<>]*+>", " ")
+    judged = judge_quality(pages.select(F.col("page_id").alias("doc_id"), F.replace(text, F.lit("&amp;"), F.lit("&")).alias("text")))
+    return judged.select(F.col("doc_id").alias("page_id"), F.when(F.col("n_words") >= LEAST_WORDS, F.col("kept")).alias("good"))
+
+
+def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """Whether to keep each page: page_id, host, path, rule, verdict and good_share.
 
     The longest rule that fits decides (of equally long ones, the last given). Elsewhere the host's
     reputation does: it blocks only hosts that are bad beyond doubt. One without labelled pages is
     judged by its domain and suffix.
-    A page's outcome is the label of the document whose number is the first number that fills a part
-    of its path; good means of high quality and not toxic. Without a `://`, or with a null url, host
-    and path are empty, and all such pages share one reputation. Other columns are ignored.
+    `outcomes` says which pages are good (page_id and good), as `page_outcomes` finds them or people
+    label them; pages that it lacks are unlabelled, and one with differing outcomes is bad. Without
+    a `://`, or with a null url, host and path are empty, and all such pages share one reputation.
+    Other columns are ignored.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     pages = pages.select("page_id", host.alias("host"), path.alias("path"))
-    number = F.expr(r"try_cast(nullif(regexp_extract(path, '/([0-9]{1,18})(?![0-9a-zA-Z])', 1), '') AS long)")
-    outcomes = labels.select(F.col("doc_id").cast("long").alias("number"), ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
-    reputation = stored(host_reputation(pages.select("host", number.alias("number")).join(outcomes, "number", "left")))
+    outcomes = outcomes.groupBy("page_id").agg(F.bool_and("good").alias("good"))
+    reputation = stored(host_reputation(pages.select("page_id", "host").join(outcomes, "page_id", "left")))
     fitting = pages.withColumns({"rule": _first_fit(F.col("host"), F.col("path"), rules, 1), "given": _first_fit(F.col("host"), F.col("path"), rules, 0)})
     own = F.when(F.col("good_share_high") < LEAST_GOOD, "block").otherwise("allow")
     return fitting.join(reputation, "host", "left").select("page_id", "host", "path", "rule", F.coalesce("given", own).alias("verdict"), "good_share")

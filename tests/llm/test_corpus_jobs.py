@@ -236,14 +236,35 @@ def test_urls_follow_the_longest_rule_and_then_the_host(spark):
     urls = [None, "no scheme", "https://A.Example.org/en/12?x", "http://x.org", "http://a.org/b#c", "http://bad.net/7"] + [f"http://bad.net/{k}" for k in range(100, 160)]
     urls += [f"http://h{k % 6}.fine.com/{k}" for k in range(200, 260)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    labels = spark.createDataFrame([(k, int(k >= 200), 0) for k in range(100, 260)], "doc_id long, quality int, toxic int")
-    found = [(r["host"], r["path"], r["rule"], r["verdict"]) for r in url_reputation.judge_urls(pages, labels).orderBy("page_id").collect()]
+    outcomes = spark.createDataFrame([(k, k >= 66) for k in range(6, 126)], "page_id long, good boolean")
+    found = [(r["host"], r["path"], r["rule"], r["verdict"]) for r in url_reputation.judge_urls(pages, outcomes).orderBy("page_id").collect()]
     assert found[:6] == [
         ("", "", None, "allow"), ("", "", None, "allow"), ("a.example.org", "/en/12", "example.org/en/1", "block"),
         ("x.org", "", None, "allow"), ("a.org", "/b", "org/", "allow"), ("bad.net", "/7", None, "block"),
     ]
 
 
+def test_hosts_are_judged_by_the_text_of_their_pages(spark):
+    # made-up spam: every word carries symbols
+    prose = [_prose(k, 80) for k in range(60)]
+    pages = [(k, "http://good.co.uk/1", f"<style>{'$$$ ' * 90}</style><p class='a'>{text}</p>") for k, text in enumerate(prose)]
+    pages += [(100 + k, "http://spam.co.uk/1", f"<p>{text.replace(' ', '$$$ &amp;&amp; ')}</p>") for k, text in enumerate(prose)]
+    pages += [(200, "http://spam.co.uk/2", None), (201, "http://new.co.uk/", "<p>short"), (201, "http://new.co.uk/", "<p>short"), (None, None, "")]
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("good", F.lit(1))
+    outcomes = url_reputation.page_outcomes(pages)
+    found = url_reputation.judge_urls(pages, outcomes).collect()
+    assert len(found) == len(pages.collect())
+    assert {(r["host"], r["verdict"]) for r in found} == {("good.co.uk", "allow"), ("spam.co.uk", "block"), ("new.co.uk", "allow"), ("", "allow")}
+    assert url_reputation.judge_urls(pages.limit(0), outcomes.limit(0)).isEmpty()
+
+
+def test_domains_are_registered_under_country_sections_too(spark):
+    hosts = {"a.b.co.uk": ("co.uk", "b.co.uk"), "x.example.com": ("com", "example.com"), "localhost": ("localhost", "localhost"), "": ("", ""), "de.fr": ("fr", "de.fr")}
+    rows = spark.createDataFrame([(host,) for host in hosts], "host string")
+    found = rows.select("host", url_reputation.suffix_of(F.col("host")), url_reputation.domain_of(F.col("host"))).collect()
+    assert {row[0]: (row[1], row[2]) for row in found} == hosts
+
+
 def test_main_text_leaves_out_what_pages_share(spark):
     page = "<body><nav><a href='/'>Home</a></nav><div>Our paper, since 1900</div><article><h1>T{0} &amp; x</h1><p>Some <b>bold</b> text of this page<br>{0}<p>End {0}</article><div class=comments>Hi {0}</div></body>"
     pages = spark.createDataFrame([(k, "http://h.example/", page.format(k)) for k in range(9)] + [(9, None, None), (10, "x", "")], "page_id long, url string, html string")
