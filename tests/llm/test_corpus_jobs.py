@@ -92,6 +92,28 @@ def test_near_copies_are_found_among_many_texts_from_one_form(spark):
     assert classes == {doc: doc - doc % 2 for doc in range(len(texts))}
 
 
+def test_near_duplicate_pairs_equal_a_comparison_of_all_texts(spark):
+    texts = []
+    for family in range(12):
+        words = _prose(family, 200).split()
+        for copy in range(8):
+            pick = random.Random(100 * family + copy)
+            edits = pick.sample(range(200), pick.randint(0, 8))
+            texts.append(" ".join("edited" if k in edits else word for k, word in enumerate(words)))
+    shingles = [Counter(tuple(text.split()[k : k + 5]) for k in range(196)) for text in texts]
+    alike = {
+        (a, b) for a in range(len(texts)) for b in range(a + 1, len(texts))
+        if (shingles[a] & shingles[b]).total() >= near_duplicates.SIMILARITY * (shingles[a] | shingles[b]).total()
+    }
+    classes = list(range(len(texts)))
+    for a, b in alike:
+        classes = [classes[a] if known == classes[b] else known for known in classes]
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(_documents(spark, texts)).collect()}
+    assert len(alike) > 50
+    assert sum(found[a] == found[b] for a, b in alike) >= 0.9 * len(alike)  # sampling may miss a few
+    assert all(classes[a] == classes[b] for a, b in found.items())  # nothing else is joined
+
+
 def test_consistent_samples_agree_as_often_as_weights_overlap():
     shingles = np.arange(1, 61, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     one, other = np.ones(60), np.ones(60)
