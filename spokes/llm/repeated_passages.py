@@ -208,7 +208,7 @@ def _single_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _count_passages(surroundings: DataFrame) -> DataFrame:
     """Repeated ranges among surroundings of crowded strings, without gathering those of a string."""
     kind = surroundings.schema["doc_id"].dataType.simpleString()
-    passages = stored(surroundings).select("doc_id", "first", "place", "string", "bytes").mapInArrow(
+    passages = surroundings.select("doc_id", "first", "place", "string", "bytes").mapInArrow(
         _single_passages, f"doc_id {kind}, first int, string long, start long, whole long"
     )
     counts = stored(passages.groupBy("string", "whole").agg(F.count("*").alias("n")).filter("n > 1"))
@@ -250,15 +250,13 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     size = F.col("last") - F.col("first") + LENGTH
     varied = wholes.filter("varied").select("string", "example.*").withColumn("size", size)
     crowded = stored(varied.groupBy("string").agg(F.sum("size").alias("bytes")).filter(F.col("bytes") > SORT_BYTES).select("string"))
-
-    def surroundings(runs: DataFrame) -> DataFrame:
-        part = F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("size")).alias("bytes")
-        return documents.join(runs, "doc_id").select("doc_id", "first", "place", "string", "size", part)
-
+    # Texts are the bulk of all data, so they are shuffled once for the surroundings of all strings.
+    part = F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("size")).alias("bytes")
+    surroundings = stored(documents.join(varied, "doc_id").select("doc_id", "first", "place", "string", "size", part))
     if not crowded.isEmpty():
-        settled = settled.unionByName(_count_passages(surroundings(varied.join(F.broadcast(crowded), "string", "left_semi"))))
-        varied = varied.join(F.broadcast(crowded), "string", "left_anti")
-    ranges = surroundings(varied).repartition("string").sortWithinPartitions("string").mapInArrow(_sort_surroundings, f"doc_id {kind}, start_at long, end_at long")
+        settled = settled.unionByName(_count_passages(surroundings.join(F.broadcast(crowded), "string", "left_semi")))
+        surroundings = surroundings.join(F.broadcast(crowded), "string", "left_anti")
+    ranges = surroundings.repartition("string").sortWithinPartitions("string").mapInArrow(_sort_surroundings, f"doc_id {kind}, start_at long, end_at long")
     return settled.unionByName(ranges)
 
 
