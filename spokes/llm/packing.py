@@ -32,6 +32,8 @@ _MEMORY = 500_000
 #: Characters below this are Latin letters and signs, without combining marks.
 _LATIN_END = 0x250
 _LATIN_LIMIT = chr(_LATIN_END)
+#: Stands between words among ids, all of which have a last byte of zero.
+_WORD_END = b"\xff" * 4
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"  # str.split() takes these for white space, tokenizers don't
 
 
@@ -57,14 +59,14 @@ class WordTokens:
 
     @staticmethod
     def _piece_pattern(parts: dict) -> regex.Pattern | None:
-        """How words are cut into pieces, if case and the pieces' bytes are all else that matters."""
+        """How lines of one word are cut into pieces, if case and the pieces' bytes are all else that matters."""
         normal = [x["type"] for x in (parts.get("normalizer") or {}).get("normalizers", ())]
         steps = (parts.get("pre_tokenizer") or {}).get("pretokenizers", ())
         if normal != ["NFC", "Replace", "Lowercase"] or [x["type"] for x in steps] != ["Split", "ByteLevel"]:
             return None
         cut, level = steps
         plain = cut["invert"] and cut["behavior"] == "Removed" and not level["add_prefix_space"] and not level["use_regex"]
-        return regex.compile(cut["pattern"]["Regex"]) if plain and "Regex" in cut["pattern"] else None
+        return regex.compile(rf"{cut['pattern']['Regex']}|\n") if plain and "Regex" in cut["pattern"] else None
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
@@ -75,24 +77,29 @@ class WordTokens:
             known.clear()
             self._pieces.clear()
             new = list({word for words in split for word in words})
-        if self._pattern:
-            latin = [word for word in new if max(word) < _LATIN_LIMIT and "\u0130" not in word and not any(x in word for x in self._special)]
-            known.update((word, self._latin(word)) for word in latin)
+        if self._pattern and new:
+            latin = [word for word in new if word.isascii() or (max(word) < _LATIN_LIMIT and "\u0130" not in word)]
+            found = "\n".join(latin)
+            if any(x in found for x in self._special):
+                latin = [word for word in latin if not any(x in word for x in self._special)]
+            known.update(zip(latin, self._latin(latin), strict=True) if latin else ())
             new = [word for word in new if word not in known]
         for start in range(0, len(new), 64):
             known.update(self._new(new[start : start + 64]))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
-    def _latin(self, word: str) -> bytes:
-        """Ids of a word of Latin letters, which have one composed form and one small letter each."""
-        found = []
-        for piece in self._pattern.findall(word.lower()):
-            ids = self._pieces.get(piece)
-            if ids is None:
-                ids = b"".join([x.id.to_bytes(4, "little") for x in self._model.tokenize(piece.translate(self._bytes))])
-                self._pieces[piece] = ids
-            found.append(ids)
-        return b"".join(found)
+    def _latin(self, words: list[str]) -> list[bytes]:
+        """Ids of words of Latin letters, which have one composed form and one small letter each."""
+        parts = self._pattern.findall("\n".join(words).lower())
+        new = [piece for piece in set(parts) if piece not in self._pieces]
+        tokens = [self._model.tokenize(piece.translate(self._bytes)) for piece in new if piece != "\n"]
+        ids = np.array([x.id for found in tokens for x in found], "<u4").tobytes()
+        start = 0
+        for piece, found in zip((x for x in new if x != "\n"), tokens, strict=True):
+            self._pieces[piece] = ids[start : start + 4 * len(found)]
+            start += 4 * len(found)
+        self._pieces["\n"] = _WORD_END
+        return b"".join(map(self._pieces.__getitem__, parts)).split(_WORD_END)
 
     def _new(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """Ids of different words, tokenised as one text and dealt back by their places in it."""
@@ -186,6 +193,7 @@ def exchange(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray
         members[where].add(item)
 
     active = np.flatnonzero(fill[bins] < capacity)  # items in bins that aren't full
+    active = active[np.argsort(lengths[active], kind="stable")]
 
     def put(item: int, target: int) -> None:
         source = int(bins[item])
@@ -195,40 +203,59 @@ def exchange(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray
         fill[target] += lengths[item]
         bins[item] = target
 
-    for weak in np.argsort(fill, kind="stable").tolist():
-        if count <= least or fill[weak] == capacity:
-            break
-        improved = True
-        while members[weak] and improved:
-            improved = False
-            own = sorted(members[weak], key=lambda x: -lengths[x])
-            groups = [(x,) for x in own] + [(x, y) for k, x in enumerate(own) for y in own[k + 1 :]][:32]
-            room = capacity - fill
-            room[(fill == 0) | (fill < fill[weak])] = -capacity
-            room[weak] = -capacity
-            reach = lengths[active] + room[bins[active]]
-            best, step = 0, None
-            for group in groups:
-                size = int(lengths[list(group)].sum())
-                if room.max() >= size:
-                    fitting = np.where(room >= size, room, capacity + 1)
-                    best, step = size, (group, None, int(fitting.argmin()))
-                    break
-                gain = np.where(reach >= size, size - lengths[active], 0)
-                at = int(gain.argmax())
-                if gain[at] > best:
-                    best, step = int(gain[at]), (group, int(active[at]), int(bins[active[at]]))
-            if step:
-                group, back, target = step
-                if back is not None:
-                    put(back, weak)
-                for item in group:
-                    put(item, target)
-                improved = True
-        count -= not members[weak]
+    def improve(weak: int) -> bool:
+        """Take as many tokens from a bin as one step can."""
+        groups = _one_or_two(lengths, members[weak])
+        sizes = np.array(list(groups))
+        room = capacity - fill
+        room[(fill == 0) | (fill < fill[weak])] = -capacity
+        room[weak] = -capacity
+        moved = sizes[sizes <= room.max()]
+        if len(moved):
+            size = int(moved.max())
+            back, target = None, int(np.where(room >= size, room, capacity + 1).argmin())
+        else:
+            # the shortest item whose bin could hold each size in its stead
+            reach = np.maximum.accumulate(lengths[active] + room[bins[active]])
+            at = np.searchsorted(reach, sizes)
+            gains = np.where(at < len(active), sizes - lengths[active[np.minimum(at, len(active) - 1)]], 0)
+            if gains.max() <= 0:
+                return False
+            size, back = int(sizes[gains.argmax()]), int(active[at[gains.argmax()]])
+            target = int(bins[back])
+            put(back, weak)
+        for item in groups[size]:
+            put(item, target)
+        return True
+
+    before = count + 1
+    while least < count < before:  # each bin that empties can let others do so
+        before = count
+        for weak in np.argsort(fill, kind="stable").tolist():
+            if count <= least or fill[weak] == capacity:
+                break
+            if members[weak]:
+                while members[weak] and improve(weak):
+                    pass
+                count -= not members[weak]
     return bins
 
 
+def _one_or_two(lengths: np.ndarray, items: set[int]) -> dict[int, tuple[int, ...]]:
+    """One item or two for every number of tokens that one or two of the items have together."""
+    alike: dict[int, list[int]] = {}
+    for item in sorted(items):
+        alike.setdefault(int(lengths[item]), []).append(item)
+    groups: dict[int, tuple[int, ...]] = {}
+    for one, (first, *others) in alike.items():
+        for other, (second, *_) in alike.items():
+            if other < one:
+                groups[one + other] = (first, second)
+        if others:
+            groups[2 * one] = (first, others[0])
+    return groups | {length: (first,) for length, (first, *_) in alike.items()}
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Pack pieces into sequences of at most `capacity` tokens.
 

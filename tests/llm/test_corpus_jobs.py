@@ -237,6 +237,14 @@ def test_pieces_fill_sequences_and_keep_all_tokens(spark, odd_texts):
     assert max(sequences.values()) <= packing.CAPACITY
 
 
+def test_exchanges_try_every_one_and_two_items_of_a_bin():
+    lengths = np.random.default_rng(4).integers(1, 60, 80)
+    groups = packing._one_or_two(lengths, set(range(80)))
+    pairs = {int(lengths[x] + lengths[y]) for x in range(80) for y in range(x)}
+    assert set(groups) == pairs | set(lengths.tolist())
+    assert all(len(set(items)) == len(items) and lengths[list(items)].sum() == size for size, items in groups.items())
+
+
 def test_exchanges_empty_bins_that_best_fit_leaves():
     lengths = np.random.default_rng(0).integers(300, 1000, 3000)
     bins = packing.best_fit(lengths, 2048)
