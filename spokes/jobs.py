@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokes import schemas
 from spokes.operators.ordering import first_rows
 from spokes.operators.versions import merge_deliveries
-from spokes.plans import docks, history, insights, journeys, propensity, quality, refresh, reports
+from spokes.plans import docks, fleet, history, insights, journeys, lapse, propensity, quality, refresh, reports, revisions
 from spokes.plans import riders as rider_plans
 from spokes.plans.calendar import CALENDAR_END, CALENDAR_START, Calendar, build_calendar
 from spokes.plans.enrich import enrich_payments, enrich_trips
@@ -40,6 +40,8 @@ Date = dt.date | str
 
 # Four weeks before the export period ends, so that a forecast can be compared with what came.
 FIRST_FORECAST_DAY = dt.date(2022, 6, 3)
+# The last quarter of the export period, for the same reason.
+FIRST_LAPSE_DAY = dt.date(2022, 4, 1)
 
 
 class Sources:
@@ -493,6 +495,12 @@ def ride_time_by_weekday_merged(spark: SparkSession, source_dir: str, as_of: Dat
     return reports.ride_time_by_weekday(enrich_trips(trips, s.calendar))
 
 
+def ride_time_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly ride report as it stood at the export and after each month of late deliveries."""
+    s = Sources(spark, source_dir)
+    return revisions.ride_time_revisions(s.exports.trips(), s.exports.late_trips(), s.exports.riders(), s.calendar)
+
+
 # ------------------------------------------------------------ journeys and docks
 
 
@@ -519,6 +527,11 @@ def forecast_station_demand(spark: SparkSession, source_dir: str, first_day: Dat
     return docks.forecast_departures(Sources(spark, source_dir).trips(), first_day)
 
 
+def bikes_in_use_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most bikes out at once on each day, when that was, and the hours of use."""
+    return fleet.bikes_in_use_by_day(RawExports(spark, source_dir).trips())
+
+
 # ------------------------------------------------------------ operational views
 
 
@@ -569,3 +582,8 @@ def membership_propensity(spark: SparkSession, source_dir: str, as_of: Date = DE
     """Casual riders scored by how much their riding resembles members'."""
     s = Sources(spark, source_dir, as_of)
     return propensity.membership_propensity(s.trips(), s.payments(), s.riders())
+
+
+def lapse_risk(spark: SparkSession, source_dir: str, first_day: Date = FIRST_LAPSE_DAY) -> DataFrame:
+    """Each rider's probability of taking no trip in the 90 days from ``first_day`` on."""
+    return lapse.lapse_risk(Sources(spark, source_dir).trips(), first_day)
