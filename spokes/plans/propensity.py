@@ -99,7 +99,12 @@ def membership_propensity(trips: DataFrame, payments: DataFrame, riders: DataFra
     casual, as in the reports. A rider with no trips has no habits to score.
     """
     features = rider_features(trips, payments)
-    model = propensity_model().fit(features.join(membership_labels(riders), on="rider_id", how="inner"))
+    # Scaling and regression both read the examples, which Spark keeps in memory or on disk meanwhile.
+    examples = features.join(membership_labels(riders), on="rider_id", how="inner").persist()
+    try:
+        model = propensity_model().fit(examples)
+    finally:
+        examples.unpersist()
     casual = riders.filter(~F.col("is_member").eqNullSafe(F.lit(True))).select("rider_id")
     scored = model.transform(features.join(casual, on="rider_id", how="left_semi")).select(
         "rider_id",
