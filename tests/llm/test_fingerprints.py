@@ -55,6 +55,13 @@ def test_components_match_the_plain_version(spark):
     assert len({root for *_, root in rows}) < len(texts) - 20
 
 
+def test_no_table_of_documents_is_gathered_for_a_join(spark):
+    found = linked_fingerprints(_documents(spark, _texts()))
+    assert len(found.collect()) == len(_texts())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_long_texts_are_read_in_pieces(monkeypatch):
     texts = [text for text in _texts() if text]
     whole = [fingerprint(text) for text in texts]
