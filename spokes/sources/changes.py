@@ -27,6 +27,8 @@ from spokes.sources.storage import SUCCESS_MARKER, child_folders, current_genera
 CHANGES = "changes"
 PART = "part"
 REMOVED = "_removed"
+SEVERAL = "several_rows"
+HASH = "_hash"
 
 
 def _changes_dir(spark: SparkSession, table_dir: str) -> tuple[str, str]:
@@ -81,6 +83,32 @@ def compact(spark: SparkSession, table_dir: str, key: str, schema: StructType) -
     return publish(read_changed(spark, table_dir, key, schema), table_dir)
 
 
+def keys_with_several_rows(table: DataFrame, key: str, table_dir: str) -> DataFrame:
+    """Hashes of the keys that stand on more than one row, stored beside the table.
+
+    Only hashes are shuffled. Stored, they have a known size, so Spark can send a few of them to
+    the table's rows instead of shuffling these.
+    """
+    found = table.groupBy(F.xxhash64(key).alias(HASH)).count().filter("count > 1").select(HASH)
+    return table.sparkSession.read.schema(found.schema).parquet(publish(found, f"{table_dir.rstrip('/')}/{SEVERAL}"))
+
+
+def with_several_rows(table: DataFrame, key: str, several: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose key :func:`keys_with_several_rows` found, or with ``left_anti`` the others."""
+    return table.join(several, F.xxhash64(table[key]) == several[HASH], how)
+
+
+def rows_of_touched_keys(table: DataFrame, key: str, touching: DataFrame, table_dir: str) -> DataFrame:
+    """All rows of each key that has a row matching ``touching``, a table of one column of distinct values."""
+    (column,) = touching.columns
+    several = keys_with_several_rows(table, key, table_dir)
+    single = with_several_rows(table, key, several, "left_anti").filter(F.col(key).isNotNull())
+    rows = with_several_rows(table, key, several)
+    keys = rows.join(touching, column, "left_semi").select(key).distinct()
+    touched = single.join(touching, column, "left_semi").unionByName(rows.join(keys, key, "left_semi"))
+    return touched.select(*table.columns)
+
+
 def newer_deliveries(current: DataFrame, deliveries: DataFrame, key: str, version: str) -> DataFrame:
     """The newest delivery of each key, if it is newer than what ``current`` holds for the key.
 
@@ -107,8 +135,9 @@ def replacing_rows(
     changed = newer_deliveries(before, deliveries, key, version)
     if has_changes(spark, table_dir):
         return before, changed
-    repeated = before.groupBy(*before.columns).count().filter("count > 1").select(key).distinct()
-    once = before.join(repeated, key, "left_semi").distinct().join(deliveries.select(key), key, "left_anti")
+    rows = with_several_rows(before, key, keys_with_several_rows(before, key, table_dir))
+    repeated = rows.groupBy(*rows.columns).count().filter("count > 1").select(key).distinct()
+    once = rows.join(repeated, key, "left_semi").distinct().join(deliveries.select(key), key, "left_anti")
     return before, changed.unionByName(once)
 
 
