@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from spokes import schemas
 from spokes.plans.typed import DEFAULT_AS_OF, build_trips, type_riders
 from spokes.plans.warehouse import BRONZE, GOLD, Warehouse
-from spokes.sources.changes import change_rows, compact, has_changes, read_changed, replacing_rows
+from spokes.sources.changes import change_rows, compact, has_changes, read_changed, replacing_rows, rows_of_touched_keys
 from spokes.sources.storage import register_table
 
 STAGING = "staging"
@@ -57,17 +57,18 @@ def refresh_warehouse(
     """
     spark = warehouse.spark
     riders, riders_before, riders_after = _pending(warehouse, "riders", rider_updates, "rider_id", schemas.UPDATED_AT)
-    trips, _, trips_after = _pending(warehouse, "trips", late_trips, "trip_id", schemas.DELIVERED_AT)
-    touched = trips_after.join(_riders_with_new_ages(riders_before, riders), "rider_id", "left_semi").select("trip_id")
-    touched = warehouse.publish_and_read(touched.unionByName(trips.select("trip_id")).distinct(), STAGING, "touched_trips")
+    trips, trips_before, _ = _pending(warehouse, "trips", late_trips, "trip_id", schemas.DELIVERED_AT)
+    aged = warehouse.publish_and_read(_riders_with_new_ages(riders_before, riders), STAGING, "riders_with_new_ages")
+    rows = rows_of_touched_keys(trips_before, "trip_id", aged, warehouse.table_dir(STAGING, "trips"))
+    rows = rows.join(trips.select("trip_id"), "trip_id", "left_anti").select(*trips.columns).unionByName(trips)
+    rows = warehouse.publish_and_read(rows, STAGING, "touched_trips")
 
     tables: dict[str, tuple[str, StructType]] = {"dim_riders": ("rider_id", schemas.GOLD_RIDERS), "fact_trips": ("trip_id", schemas.GOLD_TRIPS)}
     folders = {name: warehouse.table_dir(GOLD, name) for name in tables}
     if not riders.isEmpty():
         change_rows(type_riders(riders), folders["dim_riders"])
-    if not touched.isEmpty():
-        rebuilt = build_trips(trips_after.join(touched, "trip_id", "left_semi"), type_riders(riders_after), as_of)
-        change_rows(rebuilt, folders["fact_trips"], removed=touched)
+    if not rows.isEmpty():
+        change_rows(build_trips(rows, type_riders(riders_after), as_of), folders["fact_trips"], removed=rows.select("trip_id"))
     for kind, changed in (("riders", riders), ("trips", trips)):
         if not changed.isEmpty():
             change_rows(changed, warehouse.table_dir(BRONZE, kind))
