@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from spokes import schemas
+from spokes import jobs, schemas
 from spokes.plans import docks
 from spokes.plans.journeys import rider_journeys
 from spokes.plans.typed import build_trips, type_riders, type_stations
@@ -102,3 +102,9 @@ def test_forecast_uses_earlier_trips_only(spark, riders):
     assert [(row[0], row[1]) for row in got] == [(dock, first + dt.timedelta(days=k)) for dock in ("A", "Z") for k in range(28)]
     assert all(row[2] == pytest.approx(1.0) for row in got[:28]) and all(row[2] == 0 for row in got[28:])
     assert forecast(*late) == []
+
+
+def test_journeys_shuffle_only_the_columns_they_need(spark, sf_small):
+    plan = jobs.rider_journeys(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan
+    assert not [line for line in plan.splitlines() if "rideable_type" in line and "Relation" not in line]
