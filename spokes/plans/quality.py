@@ -167,8 +167,11 @@ def negative_duration_trips(trips: DataFrame) -> DataFrame:
 
 
 def dedupe_rows(raw: DataFrame) -> DataFrame:
-    """Distinct whole rows; rows of one key that differ anywhere are all kept."""
-    return raw.distinct()
+    """Distinct whole rows; rows of one key that differ anywhere are all kept.
+
+    Repeats are rare, so looking for them before the shuffle would only fill memory with a read task's rows.
+    """
+    return raw.repartition(*raw.columns).distinct()
 
 
 def _one_row_totals(parts: Sequence[tuple[str, DataFrame, str]], value_type: str = "double") -> DataFrame:

@@ -61,3 +61,8 @@ def test_hourly_balance_window_is_partitioned(spark, sf_small):
 def test_reconciliation_reads_trips_once_for_each_report(spark, sf_small):
     plan = jobs.ride_time_reconciliation(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert sum("Relation" in line and "trip_id" in line for line in plan.splitlines()) == 2
+
+
+def test_repeated_trips_are_sought_after_the_shuffle(spark, sf_small):
+    plan = _plan(jobs.dedupe_raw_trips(spark, sf_small))
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange"):]
