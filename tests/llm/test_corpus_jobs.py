@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,6 +24,7 @@ from spokes.llm import (
     quality,
     repeated_passages,
     sharding,
+    shingle_frequencies,
     url_reputation,
 )
 from spokes.llm.queries import tokenizer_file
@@ -92,6 +95,29 @@ def test_near_copies_are_found_among_many_texts_from_one_form(spark):
     assert classes == {doc: doc - doc % 2 for doc in range(len(texts))}
 
 
+def test_texts_that_only_share_a_form_are_no_near_duplicates(spark):
+    """Four fifths of the shingles of two pages are the form's, but many documents have those."""
+    form = _prose(1, 300)
+    pages = [f"{form} {_prose(1000 + page, 30)}" for page in range(60)]
+    found = _by_id(near_duplicates.near_duplicate_classes(_documents(spark, pages)))
+    assert {k: row["class_id"] for k, row in found.items()} == {k: k for k in range(60)}
+
+
+def test_shingle_frequencies_are_counted_over_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(shingle_frequencies, "RANGE_BYTES", 1000)  # several ranges of hashes
+    texts = [None, "", "few words", *(" ".join(_prose(seed, 60) for seed in range(k, k + 3)) for k in range(40))]
+    parts = [Counter(zip(*(text.split()[k:] for k in range(5)), strict=False)) if text and len(text.split()) > 4 else Counter([text] if text else []) for text in texts]
+    having = Counter(shingle for part in parts for shingle in part)
+    blocks, total = shingle_frequencies.blocks_with_frequencies(_documents(spark, texts).select("doc_id", "text"))
+    found = {}
+    for row in blocks.collect():
+        batch = pa.RecordBatch.from_pydict({"rows": pa.array([bytes(row["rows"])], pa.binary()), "counts": [row["counts"]]})
+        for rows, _, _, frequencies, begins in shingle_frequencies.read_blocks([batch]):
+            found |= {doc: frequencies[begins[k] : begins[k + 1]].tolist() for k, doc in enumerate(rows.column(0).to_pylist())}
+    assert total == len(texts)
+    assert found == {doc: [having[shingle] for shingle in part] for doc, part in enumerate(parts)}
+
+
 def test_near_duplicate_pairs_equal_a_comparison_of_all_texts(spark):
     texts = []
     for family in range(12):
@@ -101,9 +127,14 @@ def test_near_duplicate_pairs_equal_a_comparison_of_all_texts(spark):
             edits = pick.sample(range(200), pick.randint(0, 8))
             texts.append(" ".join("edited" if k in edits else word for k, word in enumerate(words)))
     shingles = [Counter(tuple(text.split()[k : k + 5]) for k in range(196)) for text in texts]
+    having = Counter(shingle for text in shingles for shingle in text)
+
+    def weight(counts):
+        return sum(n * (1 + math.log((len(texts) + near_duplicates.PRIOR_DOCUMENTS + 1) / (having[shingle] + 1))) for shingle, n in counts.items())
+
     alike = {
         (a, b) for a in range(len(texts)) for b in range(a + 1, len(texts))
-        if (shingles[a] & shingles[b]).total() >= near_duplicates.SIMILARITY * (shingles[a] | shingles[b]).total()
+        if weight(shingles[a] & shingles[b]) >= near_duplicates.SIMILARITY * weight(shingles[a] | shingles[b])
     }
     classes = list(range(len(texts)))
     for a, b in alike:
