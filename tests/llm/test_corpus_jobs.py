@@ -350,3 +350,13 @@ def test_pipeline_drops_copies_and_packs_the_rest(spark, odd_texts):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.select("doc_id").collect()) == [k for k in range(len(odd_texts)) if k not in (6, 7)]
     assert os.environ["TOKENIZER_DIR"] in tokenizer_file()
+
+
+def test_corpus_pipeline_keeps_pages_that_only_share_a_form(spark):
+    import corpus_pipeline
+
+    form = _prose(1, 300)
+    docs = _documents(spark, [f"{form} {_prose(2000 + page // 2, 30)}" for page in range(60)])  # each page twice
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 60, 2))
