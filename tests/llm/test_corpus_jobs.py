@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -169,6 +170,20 @@ def test_repeated_passages_equal_a_search_over_all_starts(spark, odd_texts, monk
     assert found[6]["n_removed"] == len(data[6]) and found[13]["n_removed"] == 0
 
 
+def test_texts_are_returned_without_their_repeated_passages(spark):
+    passage = _prose(8, 120)[:450]
+    texts = [f"before {passage} after", f"{passage}! end", "é" + "x" * 500, "ĩ" + "x" * 500, None]
+    cut = _by_id(repeated_passages.cut_repeated_passages(_documents(spark, texts)))
+    found = _by_id(repeated_passages.remove_repeated_passages(_documents(spark, texts)))
+    assert [found[k]["text"] for k in range(5)] == ["before  after", "! end", "\ufffd", "\ufffd", ""]
+    assert [tuple(x) for x in cut[0]["spans"]] == [(7, 457)]
+    for k, text in enumerate(texts):
+        data = (text or "").encode()
+        removed = b"".join(data[start:end] for start, end in cut[k]["spans"])
+        assert len(cut[k]["kept"]) + len(removed) == len(data) == found[k]["n_bytes"]
+        assert found[k]["kept_sha256"] == hashlib.sha256(cut[k]["kept"]).hexdigest()
+
+
 def test_a_passage_between_many_different_texts_is_found_without_sorting_them_at_once(spark, monkeypatch):
     search, most = repeated_passages._sort_surroundings, 20_000
 
